@@ -9,6 +9,8 @@ picked from them.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -185,27 +187,42 @@ def feature_histogram(features: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def correlation_matrix(features: DataFrame, columns=None) -> DataFrame:
-    """Pearson r per symbol for every ordered pair of columns, from one aggregation.
+    """Pearson r per symbol for every ordered pair of columns.
 
-    Uses the engine's stable co-moment aggregates; a constant column, or a
-    symbol with fewer than two rows, gives null.
+    Two passes: per-symbol means, then one vector sum of the products of
+    centered values (the stable two-pass form) per symbol. The r values are
+    then derived in long form from a fixed index of column pairs, whose size
+    depends only on the number of columns. A constant column, or a symbol with
+    fewer than two rows, gives null.
     """
     columns = columns or [LABEL] + FEATURES
-    aggs = []
-    for i, a in enumerate(columns):
-        aggs.append(F.regr_sxx(F.col(a), F.col(a)).alias(f"_s{i}_{i}"))
-        for j in range(i + 1, len(columns)):
-            aggs.append(F.regr_sxy(F.col(columns[j]), F.col(a)).alias(f"_s{i}_{j}"))
-    sums = features.groupBy("symbol").agg(*aggs)
-    pairs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            sxx, syy = F.col(f"_s{lo}_{lo}"), F.col(f"_s{hi}_{hi}")
-            if i == j:
-                r = F.when(sxx > 0, F.lit(1.0))
-            else:
-                raw = F.col(f"_s{lo}_{hi}") / F.sqrt(sxx * syy)
-                r = F.when((sxx > 0) & (syy > 0), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
-            pairs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("r")))
-    return sums.select("symbol", F.inline(F.array(*pairs)))
+    spark = features.sparkSession
+    n = len(columns)
+    index = [(k, i, j) for k, (i, j) in enumerate((i, j) for i in range(n) for j in range(i, n))]
+    pair_index = spark.createDataFrame(index, "k int, i int, j int")
+    names = spark.createDataFrame(list(enumerate(columns)), "i int, name string")
+
+    means = features.groupBy("symbol").agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)])
+    centered = features.join(means, "symbol").select(
+        "symbol", *[(F.col(c) - F.col(f"_m{i}")).alias(f"_d{i}") for i, c in enumerate(columns)])
+    products = centered.select(
+        "symbol", array_to_vector(F.array(*[F.col(f"_d{i}") * F.col(f"_d{j}") for _, i, j in index])).alias("_p"))
+    sums = products.groupBy("symbol").agg(Summarizer.sum(F.col("_p")).alias("_s"))
+    long = (
+        sums.select("symbol", F.posexplode(vector_to_array("_s")).alias("k", "s"))
+        .join(F.broadcast(pair_index), "k")
+    )
+    diag = long.where(F.col("i") == F.col("j")).select("symbol", "i", F.col("s").alias("sii"))
+    cross = (
+        long.join(diag, ["symbol", "i"])
+        .join(diag.select("symbol", F.col("i").alias("j"), F.col("sii").alias("sjj")), ["symbol", "j"])
+    )
+    raw = F.col("s") / F.sqrt(F.col("sii") * F.col("sjj"))
+    r = (F.when(F.col("i") == F.col("j"), F.when(F.col("sii") > 0, F.lit(1.0)))
+         .when((F.col("sii") > 0) & (F.col("sjj") > 0), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0))))
+    upper = cross.select("symbol", "i", "j", r.alias("r"))
+    both = upper.unionByName(
+        upper.where(F.col("i") != F.col("j")).select("symbol", F.col("j").alias("i"), F.col("i").alias("j"), "r"))
+    a_names = F.broadcast(names.select(F.col("i"), F.col("name").alias("column_a")))
+    b_names = F.broadcast(names.select(F.col("i").alias("j"), F.col("name").alias("column_b")))
+    return both.join(a_names, "i").join(b_names, "j").select("symbol", "column_a", "column_b", "r")
