@@ -1,0 +1,73 @@
+"""AdaBoost over decision stumps, each stump fitted by Spark ML on reweighted rows."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickwise.operators.estimators.linear import ConstantModel
+
+
+class AdaBoostModel:
+    def __init__(self, stumps, alphas):
+        self.stumps, self.alphas = stumps, alphas
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        score = F.lit(0.0)
+        out = df
+        for i, (stump, alpha) in enumerate(zip(self.stumps, self.alphas)):
+            stump = stump.copy().setPredictionCol(f"_s{i}").setRawPredictionCol(f"_raw{i}").setProbabilityCol(f"_pr{i}")
+            out = stump.transform(out).drop(f"_raw{i}", f"_pr{i}")
+            score = score + F.lit(alpha) * (2.0 * F.col(f"_s{i}") - 1.0)
+        return out.withColumn("prediction", F.when(score > 0, 1.0).otherwise(0.0)).drop(
+            *[f"_s{i}" for i in range(len(self.stumps))])
+
+
+class AdaBoost:
+    """Discrete AdaBoost (two-class SAMME) of up to ``n_rounds`` depth-one trees.
+
+    Each round fits a stump on the current weights, takes its weighted error
+    ``err`` and weight ``alpha = rate * log((1 - err) / err)``, and multiplies
+    the weights of misclassified rows by ``exp(alpha)``. A perfect stump ends
+    training; so does one no better than chance. Weights are checkpointed every
+    few rounds so the lineage stays short.
+    """
+
+    def __init__(self, n_rounds: int = 50, learning_rate: float = 1.0, max_bins: int = 64,
+                 checkpoint_every: int = 5, seed: int = 42):
+        self.n_rounds, self.learning_rate, self.max_bins = n_rounds, learning_rate, max_bins
+        self.checkpoint_every, self.seed = checkpoint_every, seed
+
+    def fit(self, train: DataFrame):
+        rows = train.select("features", "label").withColumn("_w", F.lit(1.0))
+        n = rows.count()
+        if n == 0:
+            return ConstantModel(0.0)
+        rows = rows.withColumn("_w", F.lit(1.0 / n)).checkpoint()
+        stumps, alphas = [], []
+        for i in range(self.n_rounds):
+            tree = DecisionTreeClassifier(maxDepth=1, maxBins=self.max_bins, weightCol="_w", seed=self.seed)
+            stump = tree.fit(rows)
+            scored = stump.transform(rows).select("features", "label", "_w", (F.col("prediction") != F.col("label")).alias("_miss"))
+            agg = scored.agg(F.sum(F.when(F.col("_miss"), F.col("_w")).otherwise(0.0)).alias("bad"), F.sum("_w").alias("all")).first()
+            err = agg["bad"] / agg["all"]
+            if err <= 0.0:
+                stumps.append(stump)
+                alphas.append(1.0)
+                break
+            if err >= 0.5:
+                if not stumps:
+                    stumps.append(stump)
+                    alphas.append(1.0)
+                break
+            alpha = self.learning_rate * math.log((1.0 - err) / err)
+            stumps.append(stump)
+            alphas.append(alpha)
+            rows = scored.select("features", "label",
+                                 (F.col("_w") * F.when(F.col("_miss"), math.exp(alpha)).otherwise(1.0) / agg["all"]).alias("_w"))
+            if (i + 1) % self.checkpoint_every == 0:
+                rows = rows.checkpoint()
+        return AdaBoostModel(stumps, alphas)
