@@ -36,7 +36,8 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tickwise-test-"))
+    if (not session.conf.get("spark.checkpoint.dir", None)
+            and session.sparkContext._jsc.sc().getCheckpointDir().isEmpty()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-test-"))
     yield session
     session.stop()

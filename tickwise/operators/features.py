@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators import indicators as ind
-from tickwise.operators.series import DEFAULT_BLOCK_ROWS, POS, SIZE, blocked_bars, home_rows
+from tickwise.operators.series import DEFAULT_BLOCK_ROWS, POS, SIZE, block_series, home_rows, number_rows
 from tickwise.schema import (
     EMA_SPANS, FEATURE_TABLE_COLUMNS, FEATURES, LABEL, RSI_PERIODS, SIGNAL_LONG, STOCH_WINDOWS,
 )
@@ -37,8 +37,19 @@ def feature_rows(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, keep_pos
     Rows where any of the 21 features or the label is null are dropped, which
     removes at least the first 201 rows of each series.
     """
-    blocked = blocked_bars(bars.select("symbol", "bar_time", "open", "high", "low", "close", "adj_close"),
-                           feature_halo(), block_rows)
+    numbered = number_rows(bars.select("symbol", "bar_time", "open", "high", "low", "close", "adj_close"),
+                           ["symbol"], ["bar_time"], target_rows=block_rows)
+    return feature_rows_from_numbered(numbered, block_rows, keep_position)
+
+
+def feature_rows_from_numbered(numbered: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+                               keep_position: bool = False) -> DataFrame:
+    """Feature rows of bars that already carry exact series positions (``_pos``, ``_n``).
+
+    The bars may start anywhere in a series, as long as they include enough
+    history before the rows that are kept (see :func:`feature_halo`).
+    """
+    blocked = block_series(numbered, ["symbol"], feature_halo(), block_rows)
     rows = home_rows(all_indicator_columns(blocked))
     complete = rows.na.drop("any", subset=[LABEL] + FEATURES)
     extra = [POS, SIZE] if keep_position else []

@@ -53,3 +53,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+VERSION_PREFIX = "v"
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root}/{VERSION_PREFIX}{version:09d}"
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest version under ``root`` whose write completed (has ``_SUCCESS``).
+
+    Versioned snapshots make each step atomic: an interrupted write leaves an
+    incomplete version that readers ignore, and redoing the step rewrites it.
+    """
+    done = []
+    for name in list_children(spark, root):
+        if name.startswith(VERSION_PREFIX) and name[1:].isdigit():
+            if path_exists(spark, f"{root}/{name}/_SUCCESS"):
+                done.append(int(name[1:]))
+    return max(done) if done else None
