@@ -206,20 +206,36 @@ def _population_std(values: list[float]) -> float | None:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated, training and validation MSE of the nine classifiers and
-    of the regression with AR(1) errors (which has no cross-validation)."""
+    of the regression with AR(1) errors (which has no cross-validation).
+
+    The 99 classifier fits (ten folds and one full fit per model) are submitted
+    together from a thread pool, so the iterative learners' many small jobs
+    overlap instead of running one model after another.
+    """
     from tickwise.plans import arimax_jobs
 
     _, train, valid = _cached_split(spark, data_dir)
     n_train = train.count()
 
-    def full_fit(name: str):
-        model = classifier(name, n_train).fit(train)
-        return name, _mse(_predictions(model, train))[1], _mse(_predictions(model, valid))[1]
+    def one(task):
+        name, k = task
+        if k is None:
+            model = classifier(name, n_train).fit(train)
+            return task, (_mse(_predictions(model, train))[1], _mse(_predictions(model, valid))[1])
+        fit_rows, test_rows = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
+        n_fit = fit_rows.count()
+        if n_fit == 0:
+            return task, None
+        n, mse = _mse(_predictions(classifier(name, n_fit).fit(fit_rows), test_rows))
+        return task, (mse if n else None)
 
+    tasks = [(name, k) for name in MODELS for k in [None, *range(10)]]
+    with ThreadPoolExecutor(2 * FIT_THREADS) as pool:
+        results = dict(pool.map(one, tasks))
     rows = []
     for name in MODELS:
-        cv = [mse for _, _, mse in _fold_scores(name, train) if mse is not None]
-        _, train_mse, test_mse = full_fit(name)
+        cv = [results[(name, k)] for k in range(10) if results[(name, k)] is not None]
+        train_mse, test_mse = results[(name, None)]
         rows.append((name, sum(cv) / len(cv) if cv else None, _population_std(cv), train_mse, test_mse))
     ar_train, ar_test = arimax_jobs.pooled_mse(spark, data_dir)
     rows.append(("arimax", None, None, ar_train, ar_test))
