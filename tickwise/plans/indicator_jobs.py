@@ -12,6 +12,7 @@ from tickwise.operators.features import feature_rows, feature_vectors
 from tickwise.operators.series import blocked_bars, home_rows
 from tickwise.schema import EMA_SPANS, RSI_PERIODS, SIGNAL_LONG, SMA_WINDOWS, STOCH_WINDOWS
 from tickwise.sources.ingest import stored_clean_bars
+from tickwise.sources.tables import read_table
 
 KEYS = ["symbol", "bar_time"]
 
@@ -141,6 +142,14 @@ def symbol_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.symbol_return_summary(stored_clean_bars(spark, data_dir))
 
 
+def asset_class_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the crossover rule fared per asset class and currency: symbols, bars,
+    time in the market, buys, mean summed returns and the share of symbols where
+    following the signal beat holding."""
+    per_symbol = returns.symbol_return_summary(stored_clean_bars(spark, data_dir))
+    return returns.class_return_summary(per_symbol, read_table(spark, data_dir, "instruments"))
+
+
 def latest_signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol at its latest feature row, with the time of its last state change."""
     cols = ["close", "signal", "rsi_10", "rsi_30", "stoch_k_10", "stoch_d_10"]
