@@ -66,9 +66,11 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the set's parts, for its own size band and the next larger one.
 
     Sets that link lie in the same or in adjacent bands. A band's part count
-    exceeds the largest difference of linked sets by a few spare parts. Empty
-    parts are left out unless a set has more of them than spare parts: then two
-    such sets could agree in empty parts only.
+    exceeds the largest difference of linked sets by one and some spare parts, so
+    linked sets agree in more parts than are spare. Each set can therefore leave
+    out its smallest parts, up to the spare number: these match by accident most
+    often. Parts as large as the smallest one kept are all kept, which makes two
+    sets agree on what they leave out.
     """
     t, n = percent / 100, len(grams)
     band = int(np.floor(np.log(n) / -np.log(t) + 1e-9))
@@ -78,14 +80,14 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         most = int((1 - t) / (1 + t) * 2 * top + 1e-6)
         if not most:
             continue
-        spare = 1 + most // 64
+        spare = 1 + most // 4
         parts = most + 1 + spare
         part = (grams % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part, _mix(grams + np.uint64(b)))
-        filled = np.bincount(part, minlength=parts) > 0
+        filled = np.bincount(part, minlength=parts)
         named = _mix(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b))
-        keys.append(named if parts - filled.sum() > spare else named[filled])
+        keys.append(named[filled >= np.partition(filled, spare)[spare]])
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
