@@ -36,19 +36,15 @@ def repeated_words(words: Column) -> Column:
     with the same hash are repeats.
     """
     def count(w: Column) -> Column:
-        windows = F.transform(
-            F.slice(w, 1, F.size(w) - 2), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
         bits = F.length(F.bin(F.size(w).cast("long")))
-
-        def covered(t: Column) -> Column:
-            packed = F.transform(t, lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long")))
-            mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-            order = F.transform(F.sort_array(packed), lambda x: x.bitwiseAND(mask).cast("int"))
-            same = lambda o, i, j: F.get(t, F.get(o, i)) == F.get(t, F.get(o, j))
-            repeats = _let(order, lambda o: F.filter(o, lambda _, k: same(o, k, k - 1) | same(o, k, k + 1)))
-            return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda p: F.array(p, p + 1, p + 2)))))
-
-        return F.when(F.size(w) < 4, 0).otherwise(_let(windows, covered))
+        above = lambda x: F.call_function("shiftright", x, bits)
+        marked = F.transform(F.slice(w, 1, F.size(w) - 2), lambda x, i: F.call_function(
+            "shiftleft", F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)), bits).bitwiseOR(i.cast("long")))
+        repeats = _let(F.sort_array(marked), lambda s: F.filter(
+            s, lambda x, k: (above(x) == above(F.get(s, k - 1))) | (above(x) == above(F.get(s, k + 1)))))
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        covered = F.flatten(F.transform(repeats, lambda x: F.array(*[x.bitwiseAND(mask) + j for j in range(3)])))
+        return F.when(F.size(w) < 4, 0).otherwise(F.size(F.array_distinct(covered)))
 
     return _let(words, count)
 
@@ -90,7 +86,7 @@ def log_ratios(docs: DataFrame, trusted: Column, text: str = "text", smoothing:
 
 def apply_rules(
     docs: DataFrame, ratios: list[float], text: str = "text", *,
-    threshold: float = -0.1, min_words: int = 50, max_repeated: float = 0.5,
+    threshold: float = -0.035, min_words: int = 50, max_repeated: float = 0.5,
 ) -> DataFrame:
     """Add counts, ``score`` and the verdict ``kept`` to every row.
 
