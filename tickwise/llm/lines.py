@@ -43,9 +43,9 @@ def _ranked(lines: DataFrame, rounds: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 10) -> DataFrame:
     """Lines to remove: ``doc`` (the row's identity) and ``gone``, sorted line indices."""
-    split = docs.select(_row(key, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "value")).distinct()
+    split = docs.select(_row(key, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "value"))
     split = split.select("doc", "at", F.struct(F.xxhash64("value").alias("a"), F.hash("value").alias("b")).alias("id"),
-                         F.size(word_list(F.col("value"))).alias("words")).where("words > 0")
+                         F.size(word_list(F.col("value"))).alias("words")).where("words > 0").distinct()
     split = stored(split, "line-ids")
     common = split.groupBy("id").count().where("count > 1").select("id")
     in_order = Window.partitionBy("doc").orderBy("at")
