@@ -33,7 +33,7 @@ class _Ids(dict):
         self.buckets = buckets
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = crc32(word.encode("utf-8", "surrogatepass")) % self.buckets
         return value

@@ -29,7 +29,7 @@ class _WordIds(dict):
     """Buckets of words, remembered up to a bounded number of words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         bucket = self[word] = crc32(word) % WORDS
         return bucket

@@ -15,6 +15,15 @@ from tickwise.workspace import run_dir
 _PIECE = 1 << 17
 #: Partial arrays that one task adds up.
 _FAN_IN = 64
+#: Rows whose Python objects a worker holds at a time.
+_ROWS = 1000
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(k, _ROWS)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -55,8 +64,8 @@ def corpus_sum(
         from pyspark import TaskContext
 
         total, seen = np.zeros(cells, np.float32), False
-        for batch in batches:
-            seen = seen or batch.num_rows > 0
+        for batch in slices(batches):
+            seen = True
             add(total, [t for t in batch.column(0).to_pylist() if t])
         if seen:
             task = TaskContext.get().partitionId()
@@ -94,7 +103,7 @@ def mapped(df: DataFrame, rows: Callable[[dict[str, list]], dict[str, Iterable]]
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_pydict(rows(batch.to_pydict()), schema=arrow)
 
     return df.mapInArrow(run, schema)
