@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -42,6 +43,16 @@ def test_merge_resumes_and_matches_batch_ingest(spark, data_root):
     _same_bars(merge_loads(spark, inputs, _state(), batch_loads=1), want)
 
 
+def test_loads_that_land_after_a_finished_run_are_applied(spark, data_root):
+    inputs = BarInputs.read(spark, os.path.join(data_root, "odd"))
+    order = [r.load_id for r in inputs.bar_loads.where("status = 'ok'").orderBy("loaded_at", "load_id").collect()]
+    state = _state()
+    # The first run misses every third load, the earliest one included.
+    early = replace(inputs, bar_loads=inputs.bar_loads.where(~F.col("load_id").isin(order[::3])))
+    _same_bars(merge_loads(spark, early, state), clean_bars(early))
+    _same_bars(merge_loads(spark, inputs, state), clean_bars(inputs))
+
+
 def test_redoing_a_batch_rewrites_the_same_rows(spark, data_root):
     inputs = BarInputs.read(spark, os.path.join(data_root, "odd"))
     state = _state()

@@ -71,6 +71,7 @@ def describe(df: DataFrame, group_cols=("symbol",), columns=VALUE_COLUMNS,
             F.count_if((v == b) & (a != b)).alias(f"_eb{i}"),
             F.sort_array(F.collect_list(F.when((v > a) & (v < b), v))).alias(f"_mid{i}"),
             F.first(a).alias(f"_a{i}"), F.first(b).alias(f"_b{i}"),
+            F.max(F.when(v < a, v)).alias(f"_below{i}"), F.min(F.when(v > b, v)).alias(f"_above{i}"),
         ]
     bands = with_br.groupBy(*group).agg(*band_aggs)
     out = stats.drop("_br").join(bands, group, "left")
@@ -86,15 +87,21 @@ def describe(df: DataFrame, group_cols=("symbol",), columns=VALUE_COLUMNS,
 
 
 def _order_stat(k: Column, i: int) -> Column:
-    """The 0-based k-th smallest value from the bracket counts of quartile ``i``."""
+    """The 0-based k-th smallest value from the bracket counts of quartile ``i``.
+
+    In small groups both ends of a bracket can be one value; a rank just outside
+    it is the nearest value on that side.
+    """
     lt, ea, eb = F.col(f"_lt{i}"), F.col(f"_ea{i}"), F.col(f"_eb{i}")
     mid = F.col(f"_mid{i}")
     r = k - lt
     n_mid = F.size(mid)
     return (
-        F.when(r < ea, F.col(f"_a{i}"))
+        F.when(r < 0, F.col(f"_below{i}"))
+        .when(r < ea, F.col(f"_a{i}"))
         .when(r < ea + n_mid, F.element_at(mid, (r - ea + 1).cast("int")))
         .when(r < ea + n_mid + eb, F.col(f"_b{i}"))
+        .otherwise(F.col(f"_above{i}"))
     )
 
 
@@ -202,7 +209,9 @@ def correlation_matrix(features: DataFrame, columns=None) -> DataFrame:
     pair_index = spark.createDataFrame(index, "k int, i int, j int")
     names = spark.createDataFrame(list(enumerate(columns)), "i int, name string")
 
-    means = features.groupBy("symbol").agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)])
+    # A constant column is its own mean; the average of equal values may differ from it by rounding.
+    means = features.groupBy("symbol").agg(*[
+        F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c)).alias(f"_m{i}") for i, c in enumerate(columns)])
     centered = features.join(means, "symbol").select(
         "symbol", *[(F.col(c) - F.col(f"_m{i}")).alias(f"_d{i}") for i, c in enumerate(columns)])
     products = centered.select(

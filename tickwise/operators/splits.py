@@ -58,10 +58,10 @@ def seeded_split(features: DataFrame, seed: int = 42, share: float = VALIDATION_
 
 def standard_scale(split: DataFrame, features=FEATURES) -> DataFrame:
     """Long table of each feature value and its z-score by the symbol's training
-    mean and population deviation (0 where the deviation is 0)."""
+    mean and population deviation (0 where the deviation is 0, or where the symbol has no training row)."""
     stats = split.where(~F.col("is_validation")).groupBy("symbol").agg(
         *[F.avg(c).alias(f"_m_{c}") for c in features], *[F.stddev_pop(c).alias(f"_s_{c}") for c in features])
-    joined = split.join(stats, "symbol")
+    joined = split.join(stats, "symbol", "left")
     pairs = [F.struct(
         F.lit(c).alias("feature"), F.col(c).alias("value"),
         F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}"))
