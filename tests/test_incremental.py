@@ -50,7 +50,10 @@ def test_loads_that_land_after_a_finished_run_are_applied(spark, data_root):
     # The first run misses every third load, the earliest one included.
     early = replace(inputs, bar_loads=inputs.bar_loads.where(~F.col("load_id").isin(order[::3])))
     _same_bars(merge_loads(spark, early, state), clean_bars(early))
-    _same_bars(merge_loads(spark, inputs, state), clean_bars(inputs))
+    first = merge_loads(spark, early, state).count()
+    want = clean_bars(inputs).persist()
+    assert 0 < first < want.count()
+    _same_bars(merge_loads(spark, inputs, state), want)
 
 
 def test_redoing_a_batch_rewrites_the_same_rows(spark, data_root):
