@@ -9,8 +9,9 @@ Check: documents connected by candidates form a family. Within it, similar
 documents are put into groups of 32, and a token-group matrix holds for each
 n-gram the members that have it. Its non-zero entries are the group's union: they
 bound the overlap of a document with any member, and only groups whose bound
-reaches the threshold are opened for exact counts. Families of any size are cut
-into blocks, and pairs of blocks are checked in separate tasks.
+reaches the threshold are opened for exact counts. Large families are cut into
+blocks of sets of like size, and only pairs of blocks whose sizes allow a link are
+checked, each pair in a task of its own.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.graphs import components
@@ -62,6 +63,11 @@ def set_hash(grams: np.ndarray) -> int:
     return int(_mix(_mix(grams ^ np.uint64(0x5BD1E995)).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def size_band(n: int, percent: int) -> int:
+    """Sets that link lie in the same or in adjacent bands."""
+    return int(np.floor(np.log(n) / -np.log(percent / 100) + 1e-9))
+
+
 def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the set's parts, for its own size band and the next larger one.
 
@@ -72,8 +78,7 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     often. Parts as large as the smallest one kept are all kept, which makes two
     sets agree on what they leave out.
     """
-    t, n = percent / 100, len(grams)
-    band = int(np.floor(np.log(n) / -np.log(t) + 1e-9))
+    t, band = percent / 100, size_band(len(grams), percent)
     keys = []
     for b in (band, band + 1):
         top = t ** -(b + 1)
@@ -122,8 +127,6 @@ def link_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _families(prepared: DataFrame) -> DataFrame:
     """Sets connected by equal parts: ``node`` and ``component``."""
-    from pyspark.sql import Window
-
     first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
     pairs = (prepared.select("node", F.explode("keys").alias("key")).withColumn("first", first)
              .where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
@@ -162,27 +165,36 @@ def similarity_groups(
 def _linked(rows: DataFrame, prepared: DataFrame, size: int, percent: int) -> DataFrame:
     """Exact components of the distinct sets that have a candidate."""
     families = stored(_families(prepared), "similar-families")
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    chosen = stored(
-        prepared.select("key", "node").join(families, "node").groupBy("node").agg(F.min("key").alias("key"), F.first("component").alias("component"))
-        .join(blocks, "component"), "similar-chosen")
+    chosen = (prepared.select("key", "n_shingles", "node").join(families, "node").groupBy("node")
+              .agg(F.min("key").alias("key"), F.first("component").alias("component")))
+    whole = families.groupBy("component").agg((F.count("*") <= _BLOCK).alias("whole"))
+    chosen = stored(chosen.join(whole, "component"), "similar-chosen")
     few = chosen.count() <= _BROADCAST_ROWS
     found = rows.join(F.broadcast(chosen) if few else chosen, "key")
 
     def again(cols: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {c: [] for c in ("node", "component", "blocks", "grams")}
-        for k, value in enumerate(cols["text"]):
+        out: dict[str, list] = {c: [] for c in ("node", "component", "band", "grams")}
+        for node, component, whole, value in zip(cols["node"], cols["component"], cols["whole"], cols["text"]):
             grams = shingles(value, size)
-            if len(grams) and set_hash(grams) == cols["node"][k]:
-                for c in ("node", "component", "blocks"):
-                    out[c].append(cols[c][k])
-                out["grams"].append(grams.tobytes())
+            if len(grams) and set_hash(grams) == node:
+                for c, v in zip(out, (node, component, 0 if whole else size_band(len(grams), percent), grams.tobytes())):
+                    out[c].append(v)
         return out
 
-    sets = mapped(found, again, "node long, component long, blocks int, grams binary")
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    tiles = (sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "component", "grams", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    sets = stored(mapped(found, again, "node long, component long, band int, grams binary"), "similar-grams")
+    count = sets.groupBy("component", "band").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    around = Window.partitionBy("component").orderBy("band")
+    beside = lambda move, step: F.when(move("band").over(around) == F.col("band") + step, move("blocks").over(around)).otherwise(0)
+    count = count.withColumns({"below": beside(F.lag, -1), "above": beside(F.lead, 1)})
+    tile = lambda low, i, high, j: F.struct(low.alias("low"), i.alias("i"), high.alias("high"), j.alias("j"))
+    each = lambda n, make: F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), make)
+    band, own, none = F.col("band"), F.col("own"), F.array().cast("array<struct<low:int,i:int,high:int,j:int>>")
+    tiles = sets.join(count, ["component", "band"]).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int") + 1)
+    # Sets of a block meet their own band, and both neighbours.
+    tiles = tiles.select("node", "component", "grams", F.explode(F.concat(
+        each(F.col("blocks"), lambda k: tile(band, F.least(own, k), band, F.greatest(own, k))),
+        F.when(F.col("above") > 0, each(F.col("above"), lambda k: tile(band, own, band + 1, k))).otherwise(none),
+        F.when(F.col("below") > 0, each(F.col("below"), lambda k: tile(band - 1, k, band, own))).otherwise(none))).alias("tile"))
 
     def link(tile: pa.Table) -> pa.Table:
         nodes, first = np.unique(tile["node"].to_numpy(), return_index=True)
@@ -191,5 +203,5 @@ def _linked(rows: DataFrame, prepared: DataFrame, size: int, percent: int) -> Da
         joined = label != np.arange(len(label))
         return pa.table({"a": nodes[label[joined]], "b": nodes[joined]})
 
-    links = tiles.groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
+    links = tiles.groupBy("component", "tile").applyInArrow(link, "a long, b long")
     return components(stored(links, "similar-links"))
