@@ -92,6 +92,23 @@ def test_large_families_are_linked_across_blocks(spark, monkeypatch):
     assert similar.similarity_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [30, 80, 85])
+def test_sketches_keep_every_link_and_part_unrelated_sets(percent):
+    draw = np.random.default_rng(7)
+    sets, group = [], []
+    for n in (1, 3, 63, 64, 65, 130, 700, 5000):
+        whole = draw.integers(0, 2 ** 63, n).astype(np.uint64)
+        for keep in (1.0, 0.97, 0.9, percent / 100):
+            sets.append(np.unique(whole[:max(1, round(n * keep))]))
+            group.append(n)
+    label = similar.near_sketches([similar.parity_sketch(s) for s in sets], np.array([len(s) for s in sets]), percent)
+    exact = similar.link_block(sets, percent)
+    assert all(label[k] == label[exact[k]] for k in range(len(sets)))
+    if percent >= 80:
+        assert len({(group[k], label[k]) for k in range(len(sets)) if group[k] > 60}) == len(
+            {label[k] for k in range(len(sets)) if group[k] > 60})
+
+
 def test_targets_share_the_excess_of_full_sources():
     targets = mixing.source_targets([("b", 100), (None, 100), ("a", 10)])
     assert targets == {"a": 20, "b": pytest.approx(295 / 3), None: pytest.approx(590 / 3)}

@@ -5,7 +5,12 @@ n-grams are dealt into more than D parts by their hash, one part at least is the
 same in both sets. So documents are matched on hashes of whole parts, which
 frequent n-grams or shared passages alone do not make equal.
 
-Check: documents connected by candidates form a family. Within it, similar
+Sketches: documents connected by candidates form a family. Each set has a sketch
+of about one bit per n-gram, the parity of the n-grams dealt to that bit. Two
+sketches differ in no more bits than the sets differ in n-grams, so a family can be
+cut, without loss, into smaller ones whose sketches are near enough for a link.
+
+Check: only what then still has a partner is read again. Within a family, similar
 documents are put into groups of 32, and a token-group matrix holds for each
 n-gram the members that have it. Its non-zero entries are the group's union: they
 bound the overlap of a document with any member, and only groups whose bound
@@ -16,6 +21,8 @@ checked, each pair in a task of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -96,6 +103,44 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """One bit per n-gram at least, in whole words; a power of two, so that sketches can be folded."""
+    words = 1 << max(len(grams) - 1 >> 6, 0).bit_length()
+    bits = np.bincount((grams % np.uint64(words * 64)).astype(np.int64), minlength=words * 64) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
+
+
+def near_sketches(sketches: list[np.ndarray], size: np.ndarray, percent: int) -> np.ndarray:
+    """Component label (index of a member) of each sketch under links that the sketches allow."""
+    label = np.arange(len(sketches))
+    words = np.array([len(s) for s in sketches])
+    for width in np.unique(words):
+        left = np.flatnonzero(words == width)
+        # Sketches as wide as a linked set's can be are folded to this width.
+        wider = np.flatnonzero((words > width) & (words * percent < 200 * width))
+        right = np.concatenate((left, wider))
+        bits = np.stack([np.bitwise_xor.reduce(sketches[k].reshape(-1, width), axis=0) for k in right])
+        step = max(1, (1 << 18) // len(right))
+        for k in range(0, len(left), step):
+            own = left[k:k + step]
+            apart = np.zeros((len(own), len(right)), np.int32)
+            for word in range(width):
+                apart += np.bitwise_count(bits[k:k + len(own), word, None] ^ bits[:, word])
+            total = size[own][:, None] + size[right]
+            a, b = np.nonzero(apart * (100 + percent) <= total * (100 - percent))
+            _join(label, own[a], right[b])
+    return label
+
+
+def _join(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Give linked members, and all that share a label with them, their smallest label."""
+    pairs = np.unique(label[left] * len(label) + label[right])
+    for x, y in zip(*divmod(pairs, len(label))):
+        x, y = label[x], label[y]
+        if x != y:
+            label[label == max(x, y)] = min(x, y)
+
+
 def link_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Component label (index of a member) of each set under similarity links."""
     label = np.arange(len(sets))
@@ -118,10 +163,7 @@ def link_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
             shared = np.add.reduceat(bits[:, :len(members)], np.cumsum(size[q]) - size[q], axis=0, dtype=np.int64)
             linked = 100 * shared >= percent * (size[q][:, None] + size[members] - shared)
             a, b = np.nonzero(linked)
-            for x, y in np.unique(np.column_stack((label[q[a]], label[members[b]])), axis=0):
-                x, y = label[x], label[y]
-                if x != y:
-                    label[label == max(x, y)] = min(x, y)
+            _join(label, q[a], members[b])
     return label
 
 
@@ -148,11 +190,14 @@ def similarity_groups(
         sets = [shingles(t, size) for t in cols["text"]]
         return {"key": cols["key"], "n_shingles": [len(s) for s in sets],
                 "node": [set_hash(s) if len(s) else None for s in sets],
+                "band": [size_band(len(s), percent) if len(s) else None for s in sets],
+                "sketch": [parity_sketch(s).tobytes() if len(s) else None for s in sets],
                 "keys": [part_keys(s, percent) if len(s) else [] for s in sets]}
 
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = dict(rows.dtypes)["key"]
-    prepared = stored(mapped(rows, prepare, f"key {kind}, n_shingles long, node long, keys array<long>"), "similar-sets")
+    prepared = stored(mapped(rows, prepare, f"key {kind}, n_shingles long, node long, band int, sketch binary, "
+                                            "keys array<long>"), "similar-sets")
     labels = stored(_linked(rows, prepared, size, percent), "similar-labels")
 
     members = prepared.select("key", "n_shingles", "node").join(labels, "node", "left").withColumn(
@@ -165,23 +210,46 @@ def similarity_groups(
 def _linked(rows: DataFrame, prepared: DataFrame, size: int, percent: int) -> DataFrame:
     """Exact components of the distinct sets that have a candidate."""
     families = stored(_families(prepared), "similar-families")
-    chosen = (prepared.select("key", "n_shingles", "node").join(families, "node").groupBy("node")
-              .agg(F.min("key").alias("key"), F.first("component").alias("component")))
-    whole = families.groupBy("component").agg((F.count("*") <= _BLOCK).alias("whole"))
-    chosen = stored(chosen.join(whole, "component"), "similar-chosen")
+    sketches = prepared.select("node", "band", F.struct("n_shingles", "sketch").alias("value")).join(families, "node")
+    sketches = stored(sketches.groupBy("node").agg(
+        *(F.first(c).alias(c) for c in ("component", "band", "value"))), "similar-sketches")
+
+    def near(values: pa.ChunkedArray) -> np.ndarray:
+        values = values.to_pylist()
+        return near_sketches([np.frombuffer(v["sketch"], np.uint64) for v in values],
+                             np.array([v["n_shingles"] for v in values]), percent)
+
+    families = stored(components(_links_in_tiles(sketches, near, "similar-near")), "similar-near-families")
+    chosen = (prepared.select("key", "node", "band").join(families, "node").groupBy("node")
+              .agg(F.min("key").alias("key"), F.first("component").alias("component"), F.first("band").alias("band")))
+    chosen = stored(chosen, "similar-chosen")
     few = chosen.count() <= _BROADCAST_ROWS
     found = rows.join(F.broadcast(chosen) if few else chosen, "key")
 
     def again(cols: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {c: [] for c in ("node", "component", "band", "grams")}
-        for node, component, whole, value in zip(cols["node"], cols["component"], cols["whole"], cols["text"]):
+        out: dict[str, list] = {c: [] for c in ("node", "component", "band", "value")}
+        for node, component, band, value in zip(cols["node"], cols["component"], cols["band"], cols["text"]):
             grams = shingles(value, size)
             if len(grams) and set_hash(grams) == node:
-                for c, v in zip(out, (node, component, 0 if whole else size_band(len(grams), percent), grams.tobytes())):
+                for c, v in zip(out, (node, component, band, grams.tobytes())):
                     out[c].append(v)
         return out
 
-    sets = stored(mapped(found, again, "node long, component long, band int, grams binary"), "similar-grams")
+    def link(values: pa.ChunkedArray) -> np.ndarray:
+        return link_block([np.frombuffer(v.as_py(), np.uint64) for v in values], percent)
+
+    sets = stored(mapped(found, again, "node long, component long, band int, value binary"), "similar-grams")
+    return components(_links_in_tiles(sets, link, "similar-links"))
+
+
+def _links_in_tiles(sets: DataFrame, label: Callable[[pa.ChunkedArray], np.ndarray], name: str) -> DataFrame:
+    """Edges ``(a, b)`` that connect what ``label`` connects, family by family.
+
+    ``sets`` has ``node``, ``component`` (the family), ``band`` and ``value``. A
+    family of more than a block is cut into blocks of sets of one size band.
+    """
+    whole = sets.groupBy("component").agg((F.count("*") <= _BLOCK).alias("whole"))
+    sets = sets.join(whole, "component").withColumn("band", F.when(F.col("whole"), 0).otherwise(F.col("band")))
     count = sets.groupBy("component", "band").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
     around = Window.partitionBy("component").orderBy("band")
     beside = lambda move, step: F.when(move("band").over(around) == F.col("band") + step, move("blocks").over(around)).otherwise(0)
@@ -191,17 +259,15 @@ def _linked(rows: DataFrame, prepared: DataFrame, size: int, percent: int) -> Da
     band, own, none = F.col("band"), F.col("own"), F.array().cast("array<struct<low:int,i:int,high:int,j:int>>")
     tiles = sets.join(count, ["component", "band"]).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int") + 1)
     # Sets of a block meet their own band, and both neighbours.
-    tiles = tiles.select("node", "component", "grams", F.explode(F.concat(
+    tiles = tiles.select("node", "component", "value", F.explode(F.concat(
         each(F.col("blocks"), lambda k: tile(band, F.least(own, k), band, F.greatest(own, k))),
         F.when(F.col("above") > 0, each(F.col("above"), lambda k: tile(band, own, band + 1, k))).otherwise(none),
         F.when(F.col("below") > 0, each(F.col("below"), lambda k: tile(band - 1, k, band, own))).otherwise(none))).alias("tile"))
 
     def link(tile: pa.Table) -> pa.Table:
         nodes, first = np.unique(tile["node"].to_numpy(), return_index=True)
-        grams = tile["grams"]
-        label = link_block([np.frombuffer(grams[int(k)].as_py(), np.uint64) for k in first], percent)
-        joined = label != np.arange(len(label))
-        return pa.table({"a": nodes[label[joined]], "b": nodes[joined]})
+        found = label(tile["value"].take(pa.array(first)))
+        joined = found != np.arange(len(found))
+        return pa.table({"a": nodes[found[joined]], "b": nodes[joined]})
 
-    links = tiles.groupBy("component", "tile").applyInArrow(link, "a long, b long")
-    return components(stored(links, "similar-links"))
+    return stored(tiles.groupBy("component", "tile").applyInArrow(link, "a long, b long"), name)
