@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["price_bars", "bar_loads", "bar_csv_lines", "instruments", "model_predictions", "tuning_folds"]
+TABLES = ["price_bars", "bar_loads", "bar_csv_lines", "instruments", "model_predictions", "prediction_scores",
+          "tuning_folds"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise import workspace
-from tickwise.operators import profile
+from tickwise.operators import bar_reports, profile
 from tickwise.schema import BAR_COLUMNS
 from tickwise.sources.csv_files import read_bar_csv, write_bar_csv
 from tickwise.sources.csv_lines import parse_csv_lines
-from tickwise.sources.ingest import BarInputs, quality_report, stored_clean_bars, write_clean_bars
+from tickwise.sources.ingest import BarInputs, delivered_rows, quality_report, stored_clean_bars, write_clean_bars
 from tickwise.sources.tables import read_table
 from tickwise.sources.validity import normalize_symbol
 
@@ -38,6 +38,24 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(BarInputs.read(spark, data_dir), stored_clean_bars(spark, data_dir))
 
 
+def load_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load: how late it landed, and how many of its bars were later restated."""
+    inputs = BarInputs.read(spark, data_dir)
+    return bar_reports.load_latency_report(delivered_rows(inputs), inputs.bar_loads)
+
+
+def bar_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of requested bars that are missing, to be requested again."""
+    return bar_reports.bar_gap_report(
+        stored_clean_bars(spark, data_dir), read_table(spark, data_dir, "bar_loads"),
+        read_table(spark, data_dir, "instruments"))
+
+
+def daily_bar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intraday bars as one bar a day, beside the daily ones."""
+    return bar_reports.daily_bar_rollup(stored_clean_bars(spark, data_dir))
+
+
 def bars_range_scan(spark: SparkSession, data_dir: str, symbols: list[str] | DataFrame | None = None,
                     start: datetime = datetime(2016, 1, 1), end: datetime = datetime(2021, 1, 1)) -> DataFrame:
     """Bars of the chosen symbols with ``start <= bar_time < end``.

@@ -150,6 +150,20 @@ def asset_class_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.class_return_summary(per_symbol, read_table(spark, data_dir, "instruments"))
 
 
+def drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall of the crossover strategy and of holding, per symbol.
+
+    The curves are read several times, so they are written first.
+    """
+    path = workspace.run_dir(spark, "return_curves")
+    returns.return_curves(stored_clean_bars(spark, data_dir)).write.parquet(path)
+    return returns.drawdown_report(spark.read.parquet(path))
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.portfolio_backtest(stored_clean_bars(spark, data_dir), read_table(spark, data_dir, "instruments"))
+
+
 def latest_signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol at its latest feature row, with the time of its last state change."""
     cols = ["close", "signal", "rsi_10", "rsi_30", "stoch_k_10", "stoch_d_10"]

@@ -13,14 +13,16 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import workspace
 from tickwise.operators import splits
+from tickwise.operators.evaluation import followed_returns
 from tickwise.operators.estimators.catalogue import MODELS, classifier
+from tickwise.operators.estimators.linear import ConstantModel
 from tickwise.plans.indicator_jobs import stored_features
 from tickwise.schema import FEATURES, LABEL
 
@@ -243,26 +245,35 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "train_mse double, test_mse double")
 
 
-def _scaled(rows: DataFrame, fit_filter) -> DataFrame:
-    """Features z-scored per symbol by the mean and population deviation of the fitted rows."""
-    stats = rows.where(fit_filter).groupBy("symbol").agg(
+def _scaling(rows: DataFrame) -> DataFrame:
+    """Mean and population deviation of each feature, one row per symbol."""
+    return rows.groupBy("symbol").agg(
         *[F.avg(c).alias(f"_m_{c}") for c in FEATURES], *[F.stddev_pop(c).alias(f"_s_{c}") for c in FEATURES])
+
+
+def _scaled(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """Features z-scored by their symbol's statistics; 0 where there are none or the deviation is 0."""
     z = [F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(0.0).alias(c)
          for c in FEATURES]
-    scaled = rows.join(stats, "symbol", "left").select(*KEYS, "label", "fold", *z)
-    return assemble(scaled)
+    kept = [c for c in rows.columns if c in (*KEYS, "label", "fold")]
+    return assemble(rows.join(stats, "symbol", "left").select(*kept, *z))
 
 
 def _forest(n: int, depth: int, criterion: str, seed: int = 42) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=n, maxDepth=depth, impurity=criterion, featureSubsetStrategy="sqrt", seed=seed)
 
 
+def _tuned_forest_dir(spark: SparkSession, data_dir: str) -> str:
+    return workspace.job_dir(spark, "forest_grid_search", _dataset_key(data_dir))
+
+
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold search over trees {20, 80} x depth {5, 10} x {gini, entropy} on
-    standardized features, scored by negative MSE; refits and saves the best."""
+    standardized features, scored by negative MSE; refits the best and saves it
+    together with the scaling it was fitted on."""
     _, train, _ = _cached_split(spark, data_dir)
     train = train.drop("features")
-    fold_rows = {k: _scaled(train, F.col("fold") != k).persist() for k in range(10)}
+    fold_rows = {k: _scaled(train, _scaling(train.where(F.col("fold") != k))).persist() for k in range(10)}
 
     def one(task):
         (n, d, c), k = task
@@ -286,9 +297,57 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         rank = None if m is None else 1 + sum(1 for other in means if other > m)
         ranked.append((g[0], g[1], g[2], m, s, rank))
     best = min((r for r in ranked if r[5] == 1), key=lambda r: (r[0], r[1], r[2]))
-    model = _forest(best[0], best[1], best[2]).fit(_scaled(train, F.lit(True)))
-    model.write().overwrite().save(workspace.job_dir(spark, "forest_grid_search", _dataset_key(data_dir), "best_model"))
+    saved = _tuned_forest_dir(spark, data_dir)
+    _scaling(train).write.mode("overwrite").parquet(f"{saved}/scaling")
+    model = _forest(best[0], best[1], best[2]).fit(_scaled(train, spark.read.parquet(f"{saved}/scaling")))
+    model.write().overwrite().save(f"{saved}/best_model")
     return spark.createDataFrame(
         [(n, d, c, m, s, r, (n, d, c) == best[:3]) for n, d, c, m, s, r in ranked],
         "n_estimators int, max_depth int, criterion string, mean_score double, std_score double, "
         "rank int, is_best boolean")
+
+
+def tuned_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every feature row with the winner of the forest search, and write the predictions.
+
+    Rows are scaled with the statistics saved beside the forest, never with their
+    own. The search runs first if nothing has been saved yet.
+    """
+    saved = _tuned_forest_dir(spark, data_dir)
+    if not all(workspace.path_exists(spark, f"{saved}/{part}") for part in ("scaling/_SUCCESS", "best_model/metadata")):
+        forest_grid_search(spark, data_dir)
+    forest = RandomForestClassificationModel.load(f"{saved}/best_model")
+    rows = stored_features(spark, data_dir).withColumn("label", F.col(LABEL))
+    out = workspace.run_dir(spark, "tuned_forest_scoring")
+    _predictions(forest, _scaled(rows, spark.read.parquet(f"{saved}/scaling"))).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of the final forest, retrained at the start of every year on all earlier bars.
+
+    Each year's labels are written before the returns are computed, so no fit is repeated.
+    """
+    rows = assemble(stored_features(spark, data_dir).withColumn("label", F.col(LABEL))).withColumn(
+        "year", F.year("bar_time")).select(*KEYS, "close", "label", "features", "year").persist()
+    out = workspace.run_dir(spark, "walk_forward_backtest")
+
+    def one(year: int) -> None:
+        past = rows.where(F.col("year") < year)
+        labels = [r.label for r in past.select("label").distinct().collect()]
+        model = final_forest().fit(past) if len(labels) > 1 else ConstantModel(labels[0])
+        scored = model.transform(rows.where(F.col("year") == year)).crossJoin(
+            F.broadcast(past.agg(F.max("bar_time").alias("trained_through"))))
+        scored.select(*KEYS, "close", "trained_through", "label", "prediction").write.parquet(f"{out}/year={year}")
+
+    years = sorted(r.year for r in rows.select("year").distinct().collect())[1:]
+    with ThreadPoolExecutor(FIT_THREADS) as pool:
+        list(pool.map(one, years))
+    rows.unpersist()
+    columns = ["close double", "trained_through timestamp_ntz", "label double", "prediction double"]
+    schema = ", ".join(["symbol string", "bar_time timestamp_ntz", *columns])
+    labelled = spark.read.schema(schema).parquet(*[f"{out}/year={y}" for y in years]) if years else (
+        spark.createDataFrame([], schema))
+    return followed_returns(labelled, ["symbol"]).select(
+        *KEYS, "trained_through", "label", "prediction", "market_return", "actual_return", "strategy_return",
+        "cum_actual", "cum_strategy")
