@@ -181,3 +181,15 @@ def test_ar1_train_mse_matches_its_fitted_values(spark, split_rows):
         mse = float(np.mean((y - fitted) ** 2))
         assert abs(mse - r.train_mse) <= 1e-6 * max(mse, 1e-9) + 1e-9
         assert r.n_train == len(s) and -1 < r.phi < 1
+
+
+def test_saved_scaling_does_not_depend_on_the_scored_rows(spark, split_rows):
+    stats = modelling._scaling(split_rows.where(~F.col("is_validation")))
+    rows = split_rows.drop("features")
+    one = rows.orderBy("symbol", "bar_time").limit(1)
+    alone = modelling._scaled(one, stats).first()
+    among = modelling._scaled(rows, stats).where(
+        (F.col("symbol") == alone.symbol) & (F.col("bar_time") == F.lit(str(alone.bar_time)).cast("timestamp_ntz"))).first()
+    assert alone.features == among.features and any(alone.features)
+    unknown = modelling._scaled(one.withColumn("symbol", F.lit("UNSEEN")), stats).first()
+    assert not any(unknown.features)

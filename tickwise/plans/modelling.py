@@ -334,10 +334,10 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def one(year: int) -> None:
         past = rows.where(F.col("year") < year)
-        labels = [r.label for r in past.select("label").distinct().collect()]
-        model = final_forest().fit(past) if len(labels) > 1 else ConstantModel(labels[0])
-        scored = model.transform(rows.where(F.col("year") == year)).crossJoin(
-            F.broadcast(past.agg(F.max("bar_time").alias("trained_through"))))
+        seen = past.agg(F.max("bar_time").cast("string").alias("through"), F.collect_set("label").alias("labels")).first()
+        model = final_forest().fit(past) if len(seen.labels) > 1 else ConstantModel(seen.labels[0])
+        scored = model.transform(rows.where(F.col("year") == year)).withColumn(
+            "trained_through", F.lit(seen.through).cast("timestamp_ntz"))
         scored.select(*KEYS, "close", "trained_through", "label", "prediction").write.parquet(f"{out}/year={year}")
 
     years = sorted(r.year for r in rows.select("year").distinct().collect())[1:]
