@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickwise.llm import (
     content, decontaminate, language, lines, mixing, quality, secrets, similar, target_ratio, toxicity,
 )
-from tickwise.llm.tables import fold, sample_by_hash
+from tickwise.llm.tables import fold
 from tickwise.sources.tables import read_table
 
 
@@ -56,15 +56,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
 
 
-def quality_rules(spark: SparkSession, data_dir: str, trusted_rows: int = 5000) -> DataFrame:
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition counts and target likelihood of every document, with the verdict.
 
-    The trusted text is that of at most ``trusted_rows`` documents labelled good.
+    The trusted text is that of all documents labelled good.
     """
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    good = sample_by_hash(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", trusted_rows)
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(good.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
     ratios = target_ratio.log_ratios(marked, F.coalesce("trusted", F.lit(False)))
     return target_ratio.apply_rules(docs.select("doc_id", "text"), ratios).drop("text")
 
