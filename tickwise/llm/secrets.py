@@ -3,9 +3,9 @@
 Three patterns are reported wherever they match: an assignment to a secret-like
 name, a cloud access identifier and a long hexadecimal run. Weaker parts (login
 names, short secrets, endpoints) say little alone. They are joined by position:
-a weak secret counts only where an access identifier lies within ``reach``
-characters of it in the same scope, which is a stretch of text without a blank
-line. Endpoints near such a pair are reported with it.
+a weak secret counts only where an access identifier lies in the same scope,
+which is a stretch of text without a blank line. Endpoints in the scope of such a
+pair are reported with it.
 """
 
 from __future__ import annotations
@@ -24,15 +24,17 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
+#: Start of a name or of a part of it, as in ``DB_USER`` and ``dbUser``.
+_PART = r"(?:(?<![A-Za-z0-9])|(?=[A-Z][a-z]))"
 _WEAK_SECRET = re.compile(
-    r"""\b(?:pass(?:word|wd)?|pwd|secret|token|auth|(?:api|secret|private|access)?_?key)["']?\x20*[:=]\x20*["']?"""
-    r"""[A-Za-z0-9+/_.=!@#$%^&*-]{6,}""", re.I | re.A)
+    r"""(?:(?i:password|passwd|passphrase|secret|token|(?:(?:api|secret|private|access)[_\x20-]?){1,3}key)"""
+    rf"""|{_PART}(?i:pass|pwd|auth|key))["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=!@#$%^&*-]{{6,}}""", re.A)
 _WEAK_ID = re.compile(
-    r"""\b(?:AKIA[A-Z0-9]{4,13}\b|(?:(?i:user(?:name)?|login|client_?id|account|access_?key_?id))["']?\x20*[:=]\x20*["']?"""
-    r"""[A-Za-z0-9_.@-]{3,})""", re.A)
+    rf"""(?:\bAKIA[A-Z0-9]{{4,13}}\b|{_PART}(?i:user(?:_?name)?|login|client_?id|account|access_?key_?id)["']?\x20*[:=]"""
+    r"""\x20*["']?[A-Za-z0-9_.@-]{3,})""", re.A)
 _ENDPOINT = re.compile(
-    r"""\b(?:(?:https?|ftp|sftp|s3|redis|amqp|mongodb|mysql|postgres(?:ql)?)://[^\s"'<>]+"""
-    r"""|(?i:host(?:name)?|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.:-]{3,})""", re.A)
+    r"""(?:\b(?:https?|ftp|sftp|s3|redis|amqp|mongodb|mysql|postgres(?:ql)?)://[^\s"'<>]+"""
+    rf"""|{_PART}(?i:host(?:name)?|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.:-]{{3,}})""", re.A)
 _SCOPE_END = re.compile(r"\n[\x20\t\r]*\n")
 
 #: Order of kinds that start at the same character.
@@ -60,13 +62,13 @@ def strong_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _near(starts: list[int], low: int, high: int) -> bool:
+def _any_between(starts: list[int], low: int, high: int) -> bool:
     k = bisect_left(starts, low)
     return k < len(starts) and starts[k] <= high
 
 
-def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
-    """Weak parts whose complementary parts lie within reach in the same scope."""
+def linked_spans(text: str, strong: list[Span]) -> list[Span]:
+    """Weak parts whose complementary parts lie in the same scope."""
     if ":" not in text and "=" not in text:
         return []
     secrets = [Span(m.start(), 4, m.end()) for m in _WEAK_SECRET.finditer(text)]
@@ -79,23 +81,21 @@ def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
         return []
     ends = [m.start() for m in _SCOPE_END.finditer(text)]
 
-    def window(s: Span) -> tuple[int, int]:
+    def scope(s: Span) -> tuple[int, int]:
         k = bisect_left(ends, s.start)
-        low = ends[k - 1] if k else 0
-        high = ends[k] if k < len(ends) else len(text)
-        return max(low, s.start - reach), min(high, s.start + reach)
+        return ends[k - 1] if k else 0, ends[k] if k < len(ends) else len(text)
 
-    secrets = [s for s in secrets if _near(id_starts, *window(s))]
+    secrets = [s for s in secrets if _any_between(id_starts, *scope(s))]
     secret_starts = sorted(s.start for s in secrets + known)
-    names = [s for s in names if _near(secret_starts, *window(s))]
+    names = [s for s in names if _any_between(secret_starts, *scope(s))]
     pairs = sorted(s.start for s in secrets + names)
     places = [Span(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)] if pairs else []
-    places = [s for s in places if _near(pairs, *window(s))]
+    places = [s for s in places if _any_between(pairs, *scope(s))]
     covered = sorted((s.start, s.end) for s in strong)
     return [s for s in secrets + names + places if not any(a < s.end and s.start < b for a, b in covered)]
 
 
-def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Scan every text; one row per input row, in which a null text has no spans.
 
     Returns the key, the number of spans of each strong kind, the SHA-256 of the
@@ -112,7 +112,7 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", reach
             for kind in range(_BASE):
                 out[f"n_{KINDS[kind]}"].append(sum(s.kind == kind for s in strong))
             out["base_sha256"].append(hashlib.sha256(",".join(map(str, strong)).encode()).hexdigest())
-            out["spans"].append(",".join(map(str, sorted(strong + linked_spans(value, strong, reach)))))
+            out["spans"].append(",".join(map(str, sorted(strong + linked_spans(value, strong)))))
         return out
 
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
