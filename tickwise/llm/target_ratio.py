@@ -1,20 +1,25 @@
 """Quality rules: repetition counts and a likelihood ratio against trusted text.
 
-Words and word pairs are hashed into a fixed number of buckets. Two multinomials
-over the buckets are compared: one of trusted documents, one of the whole
-corpus. A document's score is the mean log-ratio of its n-grams, so its length
-does not matter, and a fixed threshold decides. Everything is built-in SQL.
+Two multinomials over words and word pairs are compared: one of trusted
+documents, one of the whole corpus. Every n-gram has a log-ratio of its own, in a
+stored table that grows with the corpus. A document's score is the mean log-ratio
+of its n-grams, so its length does not matter, and a fixed threshold decides.
+Everything is built-in SQL.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 13
+from tickwise.llm.tables import stored
+
+#: An n-gram with at least one in so many of all occurrences is frequent; there are no more such n-grams than this.
+_FREQUENT = 10_000
+#: Ratios are summed as whole numbers of this fraction, so that the order of rows does not matter.
+_UNIT = 1_000_000
 _SPACES = "\t\n\x0b\x0c\r"
 
 
@@ -55,37 +60,48 @@ def repeated_lines(text: Column) -> Column:
     return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def _buckets(words: Column) -> Column:
-    """Buckets of all words, then of all adjacent pairs."""
+def _grams(words: Column) -> Column:
+    """Hashes of all words, then of all adjacent pairs."""
     return _let(words, lambda w: F.concat(
-        F.transform(w, lambda x: F.pmod(F.xxhash64(x), F.lit(BUCKETS)).cast("int")),
-        F.transform(F.slice(w, 2, F.size(w)), lambda x, i: F.pmod(F.xxhash64(x, F.get(w, i)), F.lit(BUCKETS)).cast("int"))))
+        F.transform(w, lambda x: F.xxhash64(x)),
+        F.transform(F.slice(w, 2, F.size(w)), lambda x, i: F.xxhash64(x, F.get(w, i)))))
+
+
+def log_ratios(docs: DataFrame, trusted: Column, text: str = "text", smoothing: float = 300.0) -> DataFrame:
+    """Log-ratio of trusted to corpus frequency per n-gram, counted over all rows.
+
+    Every n-gram counts as if seen ``smoothing`` times more, at the corpus-wide
+    share of trusted text. So a rare n-gram, which may come from the very document
+    that is scored, says little. The result has the hash ``gram``, ``ratio`` in
+    millionths and whether the n-gram is ``frequent``.
+    """
+    grams = docs.select(F.explode(_grams(word_list(F.col(text)))).alias("gram"), trusted.alias("trusted"))
+    counts = stored(grams.groupBy("gram").agg(
+        F.count("*").alias("n"), F.count_if("trusted").alias("good")), "ngram-counts")
+    total, good = counts.agg(F.sum("n"), F.sum("good")).first()
+    share = good / total if good else 1.0
+    ratio = F.log((F.col("good") + smoothing * share) / (F.col("n") + smoothing) / share) if good else F.lit(0.0)
+    return counts.select("gram", F.round(ratio * _UNIT).cast("long").alias("ratio"),
+                         (F.col("n") * _FREQUENT >= F.lit(total or 0)).alias("frequent"))
 
 
-def log_ratios(docs: DataFrame, trusted: Column, text: str = "text", smoothing: float = 1.0) -> list[float]:
-    """Log-ratio of trusted to corpus frequency per bucket, counted over all rows.
+def _scores(texts: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Mean log-ratio per ``_text_hash`` of ``texts``; unknown n-grams count as zero.
 
-    ``smoothing`` pulls buckets that trusted text hardly shows towards zero. The
-    result has one number per bucket, however large the corpus is.
+    Frequent n-grams, which would crowd one task, are looked up where the text is
+    read. All others are rare enough to be joined by a shuffle.
     """
-    grams = docs.select(F.explode(_buckets(word_list(F.col(text)))).alias("bucket"), trusted.alias("trusted"))
-    counts = {r.bucket: (r.n, r.good) for r in grams.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.count_if("trusted").alias("good")).collect()}
-    total = sum(n for n, _ in counts.values())
-    good = sum(g for _, g in counts.values())
-    if not good:
-        return [0.0] * BUCKETS
-    extra = smoothing * BUCKETS
-    ratios = []
-    for k in range(BUCKETS):
-        n, g = counts.get(k, (0, 0))
-        share = max(n, 0.5) / total
-        ratios.append(math.log((g + extra * share) / (good + extra) / share))
-    return ratios
+    grams = texts.select("_text_hash", F.explode(_grams(word_list(F.col("value")))).alias("gram"))
+    frequent = F.broadcast(ratios.where("frequent").select("gram", "ratio"))
+    total = lambda df: df.groupBy("_text_hash").agg(F.sum("ratio").alias("ratio"), F.count("*").alias("n"))
+    rare = grams.join(frequent, "gram", "left_anti").join(ratios.where("not frequent"), "gram", "left")
+    parts = total(grams.join(frequent, "gram")).unionByName(total(rare))
+    return parts.groupBy("_text_hash").agg(
+        (F.coalesce(F.sum("ratio"), F.lit(0)) / F.sum("n") / _UNIT).alias("score"))
 
 
 def apply_rules(
-    docs: DataFrame, ratios: list[float], text: str = "text", *,
+    docs: DataFrame, ratios: DataFrame, text: str = "text", *,
     threshold: float = -0.035, min_words: int = 50, max_repeated: float = 0.5,
 ) -> DataFrame:
     """Add counts, ``score`` and the verdict ``kept`` to every row.
@@ -96,8 +112,7 @@ def apply_rules(
     text has no words and fails. Existing columns with the added names are replaced.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    table = F.split(F.lit(",".join(f"{r:.6f}" for r in ratios)), ",").cast("array<double>")
-    mean = lambda b: F.aggregate(b, F.lit(0.0), lambda s, k: s + F.get(table, k)) / F.size(b)
+    scores = _scores(docs.select(value.alias("value"), F.xxhash64(value).alias("_text_hash")), ratios)
     percent = F.lit(round(max_repeated * 100))
     return docs.withColumn("_words", word_list(value)).withColumns({
         "n_words": F.size("_words").cast("long"),
@@ -105,7 +120,7 @@ def apply_rules(
         "n_symbols": (F.length(value) - F.length(F.translate(value, "#*$%&|<>", ""))).cast("long"),
         "n_dup_lines": repeated_lines(value).cast("long"),
         "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
-        "score": F.when(F.size("_words") > 0, _let(_buckets(F.col("_words")), mean)),
-    }).withColumn(
+        "_text_hash": F.xxhash64(value),
+    }).drop("_words", "score").join(scores, "_text_hash", "left").drop("_text_hash").withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > percent * F.col("n_words")),
-    ).withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= threshold)).drop("_words")
+    ).withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= threshold))
