@@ -20,8 +20,13 @@ from tickwise.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter; label the others with their predicted language."""
+    """Drop documents without a letter; label the others with their predicted language.
+
+    If no document has a language to learn from, the labels stay as they are.
+    """
     model = language.fit_language_model(docs, "text", "lang", "doc_id")
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs, model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn(
         "lang", F.col("lang_pred")).select(*docs.columns)

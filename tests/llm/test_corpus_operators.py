@@ -137,6 +137,14 @@ def test_mix_meets_targets_and_reruns_agree(spark, monkeypatch):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 3", None), (3, None, None), (4, "漢字", None)], "doc_id int, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
+
+
 def test_pipeline_stages_keep_clean_documents(spark, sf001):
     import corpus_pipeline
 
