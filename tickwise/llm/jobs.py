@@ -21,13 +21,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents judged toxic, with the probability of each category of the chain."""
+    """Documents judged toxic by the last link of the chain, with the probability of each category."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     toxic = F.col("toxic") == 1
     model = toxicity.fit_toxicity_model(docs, labels, {
-        "toxic_chance": toxic,
         "toxic_prose_chance": toxic & (F.col("quality") == 1),
         "toxic_junk_chance": toxic & (F.col("quality") == 0),
+        "toxic_chance": toxic,
     })
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     if model is None:
