@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import (
     content, decontaminate, language, lines, mixing, quality, secrets, similar, target_ratio, toxicity,
+    url_filter,
 )
 from tickwise.llm.tables import fold
 from tickwise.sources.tables import read_table
 
+#: Verdict, host and path of the rules that decide before the list of blocked domains does.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credential spans of every document."""
@@ -92,3 +102,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every stored web page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return content.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored web page may be used, by its address.
+
+    Beside the rules, domains are blocked whose own name tells a blocked topic.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.filter_urls(pages, URL_RULES, url_filter.names_topic(F.col("domain"))).drop("url")
