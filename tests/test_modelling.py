@@ -93,7 +93,7 @@ def test_gaussian_nb_matches_numpy(split_rows):
 def test_knn_matches_brute_force(split_rows):
     train, valid = split_rows.where(~F.col("is_validation")), split_rows.where("is_validation")
     exact = NearestNeighbors().fit(train).transform(valid).select("symbol", "bar_time", "prediction").toPandas()
-    approx = NearestNeighbors(exact=False, reach=2).fit(train).transform(valid).select(
+    approx = NearestNeighbors(exact=False).fit(train).transform(valid).select(
         "symbol", "bar_time", F.col("prediction").alias("approx")).toPandas()
     tp, xt, yt = _numpy_rows(train)
     vp, xv, _ = _numpy_rows(valid)
@@ -133,7 +133,7 @@ def separable(spark):
 
 @pytest.mark.parametrize("name", ["logistic", "cart", "mlp", "adaboost", "gbm", "random_forest"])
 def test_engine_classifiers_separate_classes(separable, name):
-    model = classifier(name, separable.count(), n_features=3).fit(separable)
+    model = classifier(name).fit(separable)
     acc = model.transform(separable).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.95
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tickwise import workspace
 from tickwise.operators import splits
 from tickwise.operators.evaluation import followed_returns
-from tickwise.operators.estimators.catalogue import MODELS, classifier
+from tickwise.operators.estimators.blocks import pack, squared_errors
+from tickwise.operators.estimators.catalogue import FOLD_FITS, MODELS, classifier
 from tickwise.operators.estimators.linear import ConstantModel
 from tickwise.plans.indicator_jobs import stored_features
 from tickwise.schema import FEATURES, LABEL
@@ -86,8 +87,7 @@ def _cached_split(spark: SparkSession, data_dir: str):
 def fit_and_predict(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Fit one classifier on all training rows and label the validation rows."""
     _, train, valid = _cached_split(spark, data_dir)
-    model = classifier(name, train.count()).fit(train)
-    return _predictions(model, valid)
+    return _predictions(classifier(name).fit(train), valid)
 
 
 def _clf(name: str):
@@ -176,26 +176,24 @@ def _mse(pred: DataFrame) -> tuple[int, float | None]:
     return r["n"], r["mse"]
 
 
-def _fold_scores(name: str, train: DataFrame, folds=range(10)) -> list[tuple[int, int, float | None]]:
-    """(fold, rows, mse) of fits on the other folds, fitted in parallel threads."""
-    def one(k: int):
-        fit_rows = train.where(F.col("fold") != k)
-        test_rows = train.where(F.col("fold") == k)
-        n_fit = fit_rows.count()
-        if n_fit == 0:
-            return k, test_rows.count(), None
-        model = classifier(name, n_fit).fit(fit_rows)
-        n, mse = _mse(_predictions(model, test_rows))
-        return k, n, mse if n else None
-    with ThreadPoolExecutor(FIT_THREADS) as pool:
-        return sorted(pool.map(one, folds))
+def _neighbor_fold_scores(train: DataFrame) -> list[tuple[int, float | None]]:
+    """Rows and MSE per fold when the nearest rows of the other folds vote."""
+    votes = classifier("knn").fit(train).votes(train, other_folds=True)
+    scored = train.select(*KEYS, "label", "fold").join(votes, KEYS, "left").fillna(0.0, ["prediction"])
+    found = {r.fold: (r.n, r.mse) for r in scored.groupBy("fold").agg(
+        F.count("*").alias("n"), F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse")).collect()}
+    return [found.get(k, (0, None)) for k in range(splits.N_FOLDS)]
 
 
 def cross_validate(spark: SparkSession, data_dir: str, model: str = "gaussian_nb") -> DataFrame:
     """Ten-fold cross-validated MSE of one classifier on the training rows."""
     _, train, _ = _cached_split(spark, data_dir)
-    scores = _fold_scores(model, train)
-    return spark.createDataFrame([(model, k, n, mse) for k, n, mse in scores],
+    if model == "knn":
+        scores = _neighbor_fold_scores(train)
+    else:
+        blocks, folds = pack(train), list(range(splits.N_FOLDS))
+        scores = squared_errors(blocks, FOLD_FITS[model](blocks, folds), folds)
+    return spark.createDataFrame([(model, k, n, mse) for k, (n, mse) in enumerate(scores)],
                                  "model string, fold int, n_rows bigint, mse double")
 
 
@@ -210,37 +208,33 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated, training and validation MSE of the nine classifiers and
     of the regression with AR(1) errors (which has no cross-validation).
 
-    The 99 classifier fits (ten folds and one full fit per model) are submitted
-    together from a thread pool, so the iterative learners' many small jobs
-    overlap instead of running one model after another.
+    A model's ten folds and its fit on all rows are learnt in the same passes over
+    the training rows. Models are fitted side by side, so that their short passes overlap.
     """
     from tickwise.plans import arimax_jobs
 
     _, train, valid = _cached_split(spark, data_dir)
-    n_train = train.count()
+    blocks = pack(train)
+    unseen = pack(valid, blocks.edges)
+    blocks.scales()
+    held_out = [None, *range(splits.N_FOLDS)]
+
+    def one(name: str) -> tuple:
+        if name == "arimax":
+            return name, None, None, *arimax_jobs.pooled_mse(spark, data_dir)
+        if name == "knn":
+            model, folds = classifier(name).fit(train), _neighbor_fold_scores(train)
+            fitted, test = (_mse(_predictions(model, rows))[1] for rows in (train, valid))
+        else:
+            models = FOLD_FITS[name](blocks, held_out)
+            (_, fitted), *folds = squared_errors(blocks, models, held_out)
+            test = squared_errors(unseen, models[:1], [None])[0][1]
+        errors = [mse for _, mse in folds if mse is not None]
+        return name, sum(errors) / len(errors) if errors else None, _population_std(errors), fitted, test
 
-    def one(task):
-        name, k = task
-        if k is None:
-            model = classifier(name, n_train).fit(train)
-            return task, (_mse(_predictions(model, train))[1], _mse(_predictions(model, valid))[1])
-        fit_rows, test_rows = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
-        n_fit = fit_rows.count()
-        if n_fit == 0:
-            return task, None
-        n, mse = _mse(_predictions(classifier(name, n_fit).fit(fit_rows), test_rows))
-        return task, (mse if n else None)
-
-    tasks = [(name, k) for name in MODELS for k in [None, *range(10)]]
-    with ThreadPoolExecutor(2 * FIT_THREADS) as pool:
-        results = dict(pool.map(one, tasks))
-    rows = []
-    for name in MODELS:
-        cv = [results[(name, k)] for k in range(10) if results[(name, k)] is not None]
-        train_mse, test_mse = results[(name, None)]
-        rows.append((name, sum(cv) / len(cv) if cv else None, _population_std(cv), train_mse, test_mse))
-    ar_train, ar_test = arimax_jobs.pooled_mse(spark, data_dir)
-    rows.append(("arimax", None, None, ar_train, ar_test))
+    with ThreadPoolExecutor(FIT_THREADS) as pool:
+        # The models with the most passes start first.
+        rows = list(pool.map(one, sorted([*MODELS, "arimax"], key=lambda name: name not in ("gbm", "adaboost", "mlp"))))
     return spark.createDataFrame(rows, "model string, cv_mse_mean double, cv_mse_std double, "
                                        "train_mse double, test_mse double")
 
