@@ -117,6 +117,26 @@ def test_boosting_and_forests_learn_with_sampling(blocks, arrays, monkeypatch):
         assert (without.predict(x[fold == 2]) == y[fold == 2]).mean() > 0.75
 
 
+def test_part_of_a_forest_is_what_a_smaller_fit_gives(spark, blocks, arrays, tmp_path):
+    settings = {"tried": 5, "seed": 3}
+    (large,) = trees.fit_forests(blocks, [4], trees.Forest(trees=6, max_depth=9, **settings))
+    (small,) = trees.fit_forests(blocks, [4], trees.Forest(trees=3, max_depth=4, **settings))
+    bins = packed.to_bins(arrays[1], blocks.edges)
+    large.part(3, 4).save(spark, str(tmp_path / "forest"))
+    for a, b in zip(trees.ForestModel.load(spark, str(tmp_path / "forest")).trees, small.trees, strict=True):
+        assert np.allclose(a[3][trees.leaves(a, bins)], b[3][trees.leaves(b, bins)])
+
+
+def test_grid_search_ranks_and_saves_the_best(spark, sf001):
+    rows = modelling.forest_grid_search(spark, sf001).collect()
+    assert len(rows) == 8 and all(-1 <= r.mean_score <= 0 for r in rows)
+    assert all(r["rank"] == 1 + sum(o.mean_score > r.mean_score for o in rows) for r in rows)
+    (best,) = [r for r in rows if r.is_best]
+    assert best["rank"] == 1
+    scored = modelling.tuned_forest_scoring(spark, sf001)
+    assert scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0] > 0.9
+
+
 def test_neighbors_of_other_folds_equal_brute_force(train, arrays):
     rows, x, y, fold = arrays
     got = NearestNeighbors().fit(train).votes(train, other_folds=True).toPandas()

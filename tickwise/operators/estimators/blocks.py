@@ -144,11 +144,11 @@ def pack(rows: DataFrame, edges: np.ndarray | None = None) -> Blocks:
     fold = F.coalesce("fold", F.lit(-1)) if "fold" in rows.columns else F.lit(-1)
     rows = rows.select(vector_to_array("features").alias("x"), F.col("label").cast("double").alias("label"),
                        fold.cast("int").alias("fold"))
-    first = rows.agg(F.count("*").alias("n"), F.max(F.size("x")).alias("d")).first()
     if edges is None:
+        width = (rows.select(F.size("x").alias("d")).first() or [0])[0]
         probes = [k / BINS for k in range(1, BINS)]
-        cuts = rows.agg(*[F.percentile_approx(F.col("x")[j], probes, 1000) for j in range(first.d or 0)]).first()
-        edges = np.array(cuts if first.n else [], float).reshape(-1, BINS - 1)
+        cuts = rows.agg(*[F.percentile_approx(F.col("x")[j], probes, 1000) for j in range(width)]).first() if width else []
+        edges = np.array(cuts, float).reshape(-1, BINS - 1)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -173,9 +173,9 @@ def pack(rows: DataFrame, edges: np.ndarray | None = None) -> Blocks:
         if waiting:
             yield block()
 
-    tasks = max(1, min(rows.rdd.getNumPartitions(), first.n // BLOCK_ROWS))
-    df = _stored(rows.coalesce(tasks).mapInArrow(blocks, _SCHEMA))
-    return Blocks(df, edges, first.n, df.rdd.getNumPartitions())
+    df = _stored(rows.mapInArrow(blocks, _SCHEMA))
+    count = df.agg(F.coalesce(F.sum(F.octet_length("fold")), F.lit(0))).first()[0] // 4
+    return Blocks(df, edges, count, df.rdd.getNumPartitions())
 
 
 class FittedModel:

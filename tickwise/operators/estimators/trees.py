@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 from tickwise.operators.estimators.blocks import BINS, Block, Blocks, FittedModel, _unpacked, to_bins
 
@@ -160,6 +161,37 @@ class ForestModel(FittedModel):
         bins = to_bins(x, self.edges)
         return (sum(tree[3][leaves(tree, bins)] for tree in self.trees) > 0.5 * len(self.trees)).astype(float)
 
+    def part(self, trees: int, depth: int) -> ForestModel:
+        """The first trees, cut off at a depth: what a fit of such a forest from the same seed would give."""
+        return ForestModel(self.edges, [_cut_off(tree, depth) for tree in self.trees[:trees]])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one row per tree; the first also holds the bin edges."""
+        rows = [(t, *[bytearray(part.tobytes()) for part in tree], self.edges.tolist() if t == 0 else None)
+                for t, tree in enumerate(self.trees)]
+        spark.createDataFrame(rows, _SAVED).write.mode("overwrite").parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> ForestModel:
+        rows = sorted(spark.read.schema(_SAVED).parquet(path).collect())
+        return ForestModel(np.array(rows[0].edges), [
+            tuple(np.frombuffer(row[name], kind) for name, kind in _PARTS.items()) for row in rows])
+
+
+_PARTS = {"feature": np.int16, "cut": np.uint8, "left": np.int32, "value": np.float32}
+_SAVED = "tree int, feature binary, cut binary, left binary, value binary, edges array<array<double>>"
+
+
+def _cut_off(tree: tuple[np.ndarray, ...], depth: int) -> tuple[np.ndarray, ...]:
+    feature, cut, left, value = tree
+    nodes = np.array([0])
+    for _ in range(depth):
+        nodes = left[nodes][left[nodes] >= 0]
+        nodes = np.concatenate([nodes, nodes + 1])
+    left = left.copy()
+    left[nodes] = -1
+    return feature, cut, left, value
+
 
 def _split_large(blocks: Blocks, held_out: Sequence[int | None], settings: Forest, trees: list[Tree],
                  large: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
@@ -257,9 +289,6 @@ def fit_forests(blocks: Blocks, held_out: Sequence[int | None], settings: Forest
     return [ForestModel(edges, arrays[k:k + settings.trees]) for k in range(0, every, settings.trees)]
 
 
-_PARTS = {"feature": np.int16, "cut": np.uint8, "left": np.int32, "value": np.float32}
-
-
 def _graft(tree: Tree, node: int, parts: list[list]) -> None:
     """Put a grown subtree in the place of a leaf."""
     shift = len(tree.left) - 1

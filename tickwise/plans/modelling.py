@@ -13,7 +13,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from tickwise.operators.evaluation import followed_returns
 from tickwise.operators.estimators.blocks import pack, squared_errors
 from tickwise.operators.estimators.catalogue import FOLD_FITS, MODELS, classifier
 from tickwise.operators.estimators.linear import ConstantModel
+from tickwise.operators.estimators.trees import Forest, ForestModel, fit_forests
 from tickwise.plans.indicator_jobs import stored_features
 from tickwise.schema import FEATURES, LABEL
 
@@ -253,10 +254,6 @@ def _scaled(rows: DataFrame, stats: DataFrame) -> DataFrame:
     return assemble(rows.join(stats, "symbol", "left").select(*kept, *z))
 
 
-def _forest(n: int, depth: int, criterion: str, seed: int = 42) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=n, maxDepth=depth, impurity=criterion, featureSubsetStrategy="sqrt", seed=seed)
-
-
 def _tuned_forest_dir(spark: SparkSession, data_dir: str) -> str:
     return workspace.job_dir(spark, "forest_grid_search", _dataset_key(data_dir))
 
@@ -264,39 +261,42 @@ def _tuned_forest_dir(spark: SparkSession, data_dir: str) -> str:
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold search over trees {20, 80} x depth {5, 10} x {gini, entropy} on
     standardized features, scored by negative MSE; refits the best and saves it
-    together with the scaling it was fitted on."""
+    together with the scaling it was fitted on.
+
+    Candidates that differ in trees or depth only are parts of the largest one, so a
+    fold takes one forest per criterion. Without a scored candidate none is saved.
+    """
     _, train, _ = _cached_split(spark, data_dir)
     train = train.drop("features")
-    fold_rows = {k: _scaled(train, _scaling(train.where(F.col("fold") != k))).persist() for k in range(10)}
-
-    def one(task):
-        (n, d, c), k = task
-        data = fold_rows[k]
-        fit_rows, test_rows = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
-        model = _forest(n, d, c).fit(fit_rows)
-        count, mse = _mse(_predictions(model, test_rows))
-        return (n, d, c), k, (-mse if count else None)
-
+    largest = {"trees": max(n for n, _, _ in GRID), "max_depth": max(d for _, d, _ in GRID), "tried": 5}
+    criteria = sorted({c for *_, c in GRID})
+    edges = pack(_scaled(train, _scaling(train))).edges
+
+    def one(k: int) -> dict[tuple, float | None]:
+        blocks = pack(_scaled(train, _scaling(train.where(F.col("fold") != k))), edges)
+        scores = {}
+        for c in criteria:
+            (forest,) = fit_forests(blocks, [k], Forest(entropy=c == "entropy", **largest))
+            grid = [g for g in GRID if g[2] == c]
+            errors = squared_errors(blocks, [forest.part(n, d) for n, d, _ in grid], [k] * len(grid))
+            scores |= {g: None if mse is None else -mse for g, (_, mse) in zip(grid, errors)}
+        return scores
+
+    present = [r.fold for r in train.select("fold").distinct().collect()]
     with ThreadPoolExecutor(FIT_THREADS) as pool:
-        results = list(pool.map(one, [(g, k) for g in GRID for k in range(10)]))
-    for data in fold_rows.values():
-        data.unpersist()
-    summary = []
-    for g in GRID:
-        scores = [s for gg, _, s in results if gg == g and s is not None]
-        summary.append((g, sum(scores) / len(scores) if scores else None, _population_std(scores)))
-    means = [m for _, m, _ in summary if m is not None]
-    ranked = []
-    for g, m, s in summary:
-        rank = None if m is None else 1 + sum(1 for other in means if other > m)
-        ranked.append((g[0], g[1], g[2], m, s, rank))
-    best = min((r for r in ranked if r[5] == 1), key=lambda r: (r[0], r[1], r[2]))
-    saved = _tuned_forest_dir(spark, data_dir)
-    _scaling(train).write.mode("overwrite").parquet(f"{saved}/scaling")
-    model = _forest(best[0], best[1], best[2]).fit(_scaled(train, spark.read.parquet(f"{saved}/scaling")))
-    model.write().overwrite().save(f"{saved}/best_model")
+        results = list(pool.map(one, sorted(present))) if len(present) > 1 else []
+    summary = {g: [r[g] for r in results if r[g] is not None] for g in GRID}
+    means = {g: sum(scores) / len(scores) for g, scores in summary.items() if scores}
+    ranks = {g: 1 + sum(other > mean for other in means.values()) for g, mean in means.items()}
+    best = min((g for g, rank in ranks.items() if rank == 1), default=None)
+    if best:
+        saved = _tuned_forest_dir(spark, data_dir)
+        _scaling(train).write.mode("overwrite").parquet(f"{saved}/scaling")
+        settings = Forest(trees=best[0], max_depth=best[1], entropy=best[2] == "entropy", tried=largest["tried"])
+        (model,) = fit_forests(pack(_scaled(train, spark.read.parquet(f"{saved}/scaling"))), [None], settings)
+        model.save(spark, f"{saved}/best_forest")
     return spark.createDataFrame(
-        [(n, d, c, m, s, r, (n, d, c) == best[:3]) for n, d, c, m, s, r in ranked],
+        [(*g, means.get(g), _population_std(summary[g]), ranks.get(g), g == best) for g in GRID],
         "n_estimators int, max_depth int, criterion string, mean_score double, std_score double, "
         "rank int, is_best boolean")
 
@@ -308,9 +308,9 @@ def tuned_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     own. The search runs first if nothing has been saved yet.
     """
     saved = _tuned_forest_dir(spark, data_dir)
-    if not all(workspace.path_exists(spark, f"{saved}/{part}") for part in ("scaling/_SUCCESS", "best_model/metadata")):
+    if not all(workspace.path_exists(spark, f"{saved}/{part}") for part in ("scaling/_SUCCESS", "best_forest/_SUCCESS")):
         forest_grid_search(spark, data_dir)
-    forest = RandomForestClassificationModel.load(f"{saved}/best_model")
+    forest = ForestModel.load(spark, f"{saved}/best_forest")
     rows = stored_features(spark, data_dir).withColumn("label", F.col(LABEL))
     out = workspace.run_dir(spark, "tuned_forest_scoring")
     _predictions(forest, _scaled(rows, spark.read.parquet(f"{saved}/scaling"))).write.parquet(out)
