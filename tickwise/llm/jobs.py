@@ -73,7 +73,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     good = labels.where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
+    # A merge join at every size: labels grow with the corpus, so none are broadcast.
+    marked = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
     ratios = target_ratio.log_ratios(marked, F.coalesce("trusted", F.lit(False)))
     return target_ratio.apply_rules(docs.select("doc_id", "text"), ratios).drop("text")
 

@@ -1,10 +1,10 @@
 """Quality rules: repetition counts and a likelihood ratio against trusted text.
 
-Two multinomials over words and word pairs are compared: one of trusted
-documents, one of the whole corpus. Every n-gram has a log-ratio of its own, in a
-stored table that grows with the corpus. A document's score is the mean log-ratio
-of its n-grams, so its length does not matter, and a fixed threshold decides.
-Everything is built-in SQL.
+Two multinomials over hashed words and word pairs are compared: one of trusted
+documents, one of the whole corpus. Hashes fall into a fixed number of buckets, so
+the table of log-ratios has the same size for any corpus and is looked up where a
+text is read. A document's score is the mean log-ratio of its n-grams, so its length
+does not matter, and a fixed threshold decides. Everything is built-in SQL.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.tables import stored
 
-#: An n-gram with at least one in so many of all occurrences is frequent; there are no more such n-grams than this.
-_FREQUENT = 10_000
+#: Buckets of n-gram hashes; a power of two. The ratios take four bytes each on every executor.
+BUCKETS = 1 << 18
 #: Ratios are summed as whole numbers of this fraction, so that the order of rows does not matter.
 _UNIT = 1_000_000
 _SPACES = "\t\n\x0b\x0c\r"
@@ -61,19 +61,19 @@ def repeated_lines(text: Column) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    """Hashes of all words, then of all adjacent pairs."""
+    """Buckets of all words, then of all adjacent pairs."""
+    bucket = lambda *x: F.xxhash64(*x).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
     return _let(words, lambda w: F.concat(
-        F.transform(w, lambda x: F.xxhash64(x)),
-        F.transform(F.slice(w, 2, F.size(w)), lambda x, i: F.xxhash64(x, F.get(w, i)))))
+        F.transform(w, lambda x: bucket(x)), F.transform(F.slice(w, 2, F.size(w)), lambda x, i: bucket(x, F.get(w, i)))))
 
 
 def log_ratios(docs: DataFrame, trusted: Column, text: str = "text", smoothing: float = 300.0) -> DataFrame:
-    """Log-ratio of trusted to corpus frequency per n-gram, counted over all rows.
+    """Log-ratio of trusted to corpus frequency of every bucket, counted over all rows.
 
-    Every n-gram counts as if seen ``smoothing`` times more, at the corpus-wide
+    Every bucket counts as if seen ``smoothing`` times more, at the corpus-wide
     share of trusted text. So a rare n-gram, which may come from the very document
-    that is scored, says little. The result has the hash ``gram``, ``ratio`` in
-    millionths and whether the n-gram is ``frequent``.
+    that is scored, says little. The result is one row with the array ``ratios``, in
+    millionths; without trusted text all are 0.
     """
     grams = docs.select(F.explode(_grams(word_list(F.col(text)))).alias("gram"), trusted.alias("trusted"))
     counts = stored(grams.groupBy("gram").agg(
@@ -81,23 +81,9 @@ def log_ratios(docs: DataFrame, trusted: Column, text: str = "text", smoothing:
     total, good = counts.agg(F.sum("n"), F.sum("good")).first()
     share = good / total if good else 1.0
     ratio = F.log((F.col("good") + smoothing * share) / (F.col("n") + smoothing) / share) if good else F.lit(0.0)
-    return counts.select("gram", F.round(ratio * _UNIT).cast("long").alias("ratio"),
-                         (F.col("n") * _FREQUENT >= F.lit(total or 0)).alias("frequent"))
-
-
-def _scores(texts: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Mean log-ratio per ``_text_hash`` of ``texts``; unknown n-grams count as zero.
-
-    Frequent n-grams, which would crowd one task, are looked up where the text is
-    read. All others are rare enough to be joined by a shuffle.
-    """
-    grams = texts.select("_text_hash", F.explode(_grams(word_list(F.col("value")))).alias("gram"))
-    frequent = F.broadcast(ratios.where("frequent").select("gram", "ratio"))
-    total = lambda df: df.groupBy("_text_hash").agg(F.sum("ratio").alias("ratio"), F.count("*").alias("n"))
-    rare = grams.join(frequent, "gram", "left_anti").join(ratios.where("not frequent"), "gram", "left")
-    parts = total(grams.join(frequent, "gram")).unionByName(total(rare))
-    return parts.groupBy("_text_hash").agg(
-        (F.coalesce(F.sum("ratio"), F.lit(0)) / F.sum("n") / _UNIT).alias("score"))
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("gram")).join(counts, "gram", "left")
+    pair = F.struct("gram", F.coalesce(F.round(ratio * _UNIT), F.lit(0)).cast("int").alias("ratio"))
+    return stored(every.agg(F.sort_array(F.collect_list(pair))["ratio"].alias("ratios")), "ngram-ratios")
 
 
 def apply_rules(
@@ -112,7 +98,10 @@ def apply_rules(
     text has no words and fails. Existing columns with the added names are replaced.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    scores = _scores(docs.select(value.alias("value"), F.xxhash64(value).alias("_text_hash")), ratios)
+    # The optimizer turns this text into one constant array before any row is read.
+    table = F.split(F.lit(ratios.select(F.array_join("ratios", ",")).first()[0]), ",").cast("array<int>")
+    score = _let(_grams(F.col("_words")), lambda grams: F.aggregate(
+        grams, F.lit(0).cast("long"), lambda total, x: total + F.get(table, x)) / F.nullif(F.size(grams), F.lit(0)) / _UNIT)
     percent = F.lit(round(max_repeated * 100))
     return docs.withColumn("_words", word_list(value)).withColumns({
         "n_words": F.size("_words").cast("long"),
@@ -120,7 +109,7 @@ def apply_rules(
         "n_symbols": (F.length(value) - F.length(F.translate(value, "#*$%&|<>", ""))).cast("long"),
         "n_dup_lines": repeated_lines(value).cast("long"),
         "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
-        "_text_hash": F.xxhash64(value),
-    }).drop("_words", "score").join(scores, "_text_hash", "left").drop("_text_hash").withColumn(
+        "score": score,
+    }).drop("_words").withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > percent * F.col("n_words")),
     ).withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= threshold))
