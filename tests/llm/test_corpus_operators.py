@@ -153,3 +153,12 @@ def test_pipeline_stages_keep_clean_documents(spark, sf001):
     assert set(docs.columns) < set(kept.columns)
     assert 0.6 * docs.count() < kept.count() <= docs.count()
     assert collections.Counter(kept.columns).most_common(1)[0][1] == 1
+
+
+def test_links_pass_through_rows_without_a_key(spark):
+    """Documents 1 and 3 are alike only through one whose id is null, of which there are two copies."""
+    words = [f"w{k}" for k in range(120)]
+    rows = [(1, words[:100]), (None, words[:108]), (None, words[:108]), (3, words)]
+    docs = spark.createDataFrame([(key, " ".join(text)) for key, text in rows], "doc_id long, text string")
+    assert [r.component_id for r in similar.similarity_groups(docs, size=4, percent=85).collect()] == [1] * 4
+    assert {r.component_id for r in similar.similarity_groups(docs.where("doc_id is not null"), size=4, percent=85).collect()} == {1, 3}

@@ -25,6 +25,11 @@ _PIECE = 1 << 19
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; fractions, raised and circled digits are none."""
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 def ngrams(text: str):
     """Hashes of the text's character bigrams and trigrams, piece by piece."""
     for start in range(0, max(1, len(text)), _PIECE):
@@ -113,7 +118,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text: str =
 
 
 def _predict(model: LanguageModel | None, text: str | None) -> tuple[str, float]:
-    if model is None or not text or not _LETTER.search(text):
+    if model is None or not text or not has_letter(text):
         return UNDETERMINED, 0.0
     chances = softmax(model.logits(text) / model.temperature)
     best = int(chances.argmax())

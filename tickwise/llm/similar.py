@@ -188,15 +188,15 @@ def similarity_groups(
     """
     def prepare(cols: dict[str, list]) -> dict[str, list]:
         sets = [shingles(t, size) for t in cols["text"]]
-        return {"key": cols["key"], "n_shingles": [len(s) for s in sets],
+        return {"key": cols["key"], "mark": cols["mark"], "n_shingles": [len(s) for s in sets],
                 "node": [set_hash(s) if len(s) else None for s in sets],
                 "band": [size_band(len(s), percent) if len(s) else None for s in sets],
                 "sketch": [parity_sketch(s).tobytes() if len(s) else None for s in sets],
                 "keys": [part_keys(s, percent) if len(s) else [] for s in sets]}
 
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("mark"))
     kind = dict(rows.dtypes)["key"]
-    prepared = stored(mapped(rows, prepare, f"key {kind}, n_shingles long, node long, band int, sketch binary, "
+    prepared = stored(mapped(rows, prepare, f"key {kind}, mark long, n_shingles long, node long, band int, sketch binary, "
                                             "keys array<long>"), "similar-sets")
     labels = stored(_linked(rows, prepared, size, percent), "similar-labels")
 
@@ -220,11 +220,14 @@ def _linked(rows: DataFrame, prepared: DataFrame, size: int, percent: int) -> Da
                              np.array([v["n_shingles"] for v in values]), percent)
 
     families = stored(components(_links_in_tiles(sketches, near, "similar-near")), "similar-near-families")
-    chosen = (prepared.select("key", "node", "band").join(families, "node").groupBy("node")
-              .agg(F.min("key").alias("key"), F.first("component").alias("component"), F.first("band").alias("band")))
+    # One row stands for all that share a set. Keys may be null, so its text tells it too.
+    chosen = (prepared.select("key", "mark", "node", "band").join(families, "node").groupBy("node")
+              .agg(F.min(F.struct("key", "mark")).alias("row"), F.first("component").alias("component"), F.first("band").alias("band"))
+              .select("node", "component", "band", F.col("row.key").alias("chosen_key"), F.col("row.mark").alias("chosen_mark")))
     chosen = stored(chosen, "similar-chosen")
     few = chosen.count() <= _BROADCAST_ROWS
-    found = rows.join(F.broadcast(chosen) if few else chosen, "key")
+    same = (F.col("mark") == F.col("chosen_mark")) & F.col("key").eqNullSafe(F.col("chosen_key"))
+    found = rows.join(F.broadcast(chosen) if few else chosen, same)
 
     def again(cols: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {c: [] for c in ("node", "component", "band", "value")}
@@ -238,7 +241,8 @@ def _linked(rows: DataFrame, prepared: DataFrame, size: int, percent: int) -> Da
     def link(values: pa.ChunkedArray) -> np.ndarray:
         return link_block([np.frombuffer(v.as_py(), np.uint64) for v in values], percent)
 
-    sets = stored(mapped(found, again, "node long, component long, band int, value binary"), "similar-grams")
+    sets = stored(mapped(found, again, "node long, component long, band int, value binary").dropDuplicates(["node"]),
+                  "similar-grams")
     return components(_links_in_tiles(sets, link, "similar-links"))
 
 
