@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +17,9 @@ import numpy as np
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|title|textarea|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
-    r"|<[!?][^>]*>|<[/a-z!?][^>]*\Z", re.S | re.I)
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)|(?P<other><[!?])|</\Z", re.S | re.I)
+_REST = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
+_MARK = re.compile(r"""[>"']""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _NAME_WORD = re.compile(r"[a-z]+", re.I)
 
@@ -30,17 +33,51 @@ _SELF_CLOSING = frozenset("li tr td th dd dt option".split())
 
 class Block(NamedTuple):
     text: str
-    #: Tags and class, id and role words of the enclosing elements.
+    #: Distinct tags and class, id and role words of the enclosing elements.
     path: tuple[str, ...]
     #: Share of the text that is link text.
     linked: float
 
 
+class _TagEnds:
+    """Where tags end: at the first ``>`` outside quotes.
+
+    If a quote in a tag never closes, the tag ends at its first ``>``, and a tag
+    without one at the end of the page. The first such quote makes an index of
+    all quotes, so that many of them take no longer than one.
+    """
+
+    def __init__(self, page: str) -> None:
+        self.page, self.marks = page, None
+
+    def after(self, at: int) -> int:
+        if self.marks is None:
+            if m := _REST.match(self.page, at):
+                return m.end()
+            self._index()
+        return self.ends[bisect_left(self.marks, at)] or self.page.find(">", at) + 1 or len(self.page)
+
+    def _index(self) -> None:
+        self.marks = [m.start() for m in _MARK.finditer(self.page)]
+        self.ends, following = [0] * (len(self.marks) + 1), {}
+        for k in range(len(self.marks) - 1, -1, -1):
+            mark = self.page[self.marks[k]]
+            if mark == ">":
+                self.ends[k] = self.marks[k] + 1
+                continue
+            if mark in following:
+                self.ends[k] = self.ends[following[mark] + 1]
+            following[mark] = k
+
+
 def read_blocks(page: str | None) -> list[Block]:
     """Text between block-level tags, decoded, with single spaces, in page order."""
     page = page or ""
     blocks: list[Block] = []
+    #: Open elements, each with the distinct words of its whole path.
     stack: list[tuple[str, tuple[str, ...]]] = []
+    opened: Counter[str] = Counter()
+    tag_ends = _TagEnds(page)
     parts: list[str] = []
     linked = links = at = 0
 
@@ -55,29 +92,39 @@ def read_blocks(page: str | None) -> list[Block]:
         raw = "".join(parts)
         text = " ".join((html.unescape(raw) if "&" in raw else raw).split())
         if text:
-            blocks.append(Block(text, tuple(w for _, words in stack for w in words), min(1.0, linked / len(raw))))
+            blocks.append(Block(text, stack[-1][1] if stack else (), min(1.0, linked / len(raw))))
         parts.clear()
         linked = 0
 
-    for m in _TOKEN.finditer(page):
+    while m := _TOKEN.search(page, at):
         add_text(page[at:m.start()])
         at = m.end()
+        if m["other"]:
+            at = page.find(">", at) + 1 or len(page)
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
+        at = tag_ends.after(at)
         if tag in _INLINE:
             links = max(0, links + (-1 if m["end"] else 1)) if tag == "a" else links
             continue
         close_block()
         links = 0
         if m["end"]:
-            k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), len(stack))
-            del stack[k:]
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    break
         elif stack and (stack[-1][0] == "p" or stack[-1][0] == tag in _SELF_CLOSING):
-            stack.pop()
-        if not m["end"] and tag not in _VOID and len(stack) < 200:
-            names = [w.lower() for n in _NAMES.findall(m["rest"]) for w in _NAME_WORD.findall(n)] if "=" in m["rest"] else ()
-            stack.append((tag, (f"<{tag}>", *names)))
+            opened[stack.pop()[0]] -= 1
+        if not m["end"] and tag not in _VOID:
+            rest = page[m.end():at]
+            names = [w.lower() for n in _NAMES.findall(rest) for w in _NAME_WORD.findall(n)] if "=" in rest else ()
+            path = stack[-1][1] if stack else ()
+            new = [w for w in dict.fromkeys((f"<{tag}>", *names)) if w not in path]
+            stack.append((tag, (*path, *new) if new else path))
+            opened[tag] += 1
     add_text(page[at:])
     close_block()
     return blocks
