@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -91,8 +92,14 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     pairs = sorted(s.start for s in secrets + names)
     places = [Span(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)] if pairs else []
     places = [s for s in places if _any_between(pairs, *scope(s))]
-    covered = sorted((s.start, s.end) for s in strong)
-    return [s for s in secrets + names + places if not any(a < s.end and s.start < b for a, b in covered)]
+    # Ends that never fall let one lookup tell whether a strong span reaches past a start.
+    starts, ends = [s.start for s in strong], list(accumulate((s.end for s in strong), max))
+
+    def covered(s: Span) -> bool:
+        before = bisect_left(starts, s.end)
+        return before > 0 and ends[before - 1] > s.start
+
+    return [s for s in secrets + names + places if not covered(s)]
 
 
 def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
