@@ -5,7 +5,8 @@ be in no match, so only stretches of benchmark words are indexed. The shard gets
 a suffix array, its Burrows-Wheeler transform in a wavelet matrix, and sampled
 suffix positions. All benchmark windows are then searched backwards at once,
 their occurrences located through the samples and merged into removal spans.
-Nothing is shuffled, and only the benchmark travels to the executors.
+Nothing is shuffled, and only the benchmark travels to the executors. A large
+benchmark is searched for in parts, whose spans are merged.
 """
 
 from __future__ import annotations
@@ -13,12 +14,16 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.tables import stored
+
 #: Lower case for A-Z, a space for every other ASCII character that is no digit or letter.
 _FOLD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -94,25 +99,44 @@ class ShardIndex:
         return self.sampled[rows] + steps
 
 
+class Windows(NamedTuple):
+    """Distinct windows of one length, a row each, and the items that have them."""
+
+    codes: np.ndarray
+    #: Items of window k are ``items[starts[k]:starts[k + 1]]``.
+    starts: np.ndarray
+    items: np.ndarray
+
+
 @dataclass
 class Phrases:
-    """The benchmark's windows as word codes, by window length, with their items."""
+    """Benchmark windows as word codes, by length; null item ids are not listed."""
 
     vocabulary: dict[bytes, int]
-    by_length: dict[int, tuple[np.ndarray, list[tuple[str, ...]]]]
+    names: list[str | None]
+    by_length: dict[int, Windows]
 
     @classmethod
     def build(cls, items: list[tuple[str | None, str | None]], window: int) -> Phrases:
         vocabulary: dict[bytes, int] = {}
-        found: dict[int, dict[tuple[int, ...], set[str]]] = {}
-        for item, text in items:
-            codes = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)]
-            length = min(window, len(codes))
-            for k in range(len(codes) - length + 1 if codes else 0):
-                names = found.setdefault(length, {}).setdefault(tuple(codes[k:k + length]), set())
-                if item is not None:
-                    names.add(str(item))
-        return cls(vocabulary, {n: (np.array(list(w)), [tuple(s) for s in w.values()]) for n, w in found.items()})
+        found: dict[int, tuple[list[np.ndarray], list[int]]] = {}
+        for k, (_, text) in enumerate(items):
+            codes = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], np.int32)
+            if len(codes):
+                length = min(window, len(codes))
+                parts, owners = found.setdefault(length, ([], []))
+                parts.append(np.lib.stride_tricks.sliding_window_view(codes, length))
+                owners.append(k)
+        by_length = {}
+        for length, (parts, owners) in found.items():
+            windows, which = np.unique(np.concatenate(parts), axis=0, return_inverse=True)
+            pairs = np.unique(np.column_stack((which.ravel(), np.repeat(owners, [len(p) for p in parts]))), axis=0)
+            by_length[length] = Windows(windows, np.searchsorted(pairs[:, 0], np.arange(len(windows) + 1)), pairs[:, 1])
+        return cls(vocabulary, [None if item is None else str(item) for item, _ in items], by_length)
+
+    def items_of(self, windows: Windows, k: int) -> set[str]:
+        names = (self.names[i] for i in windows.items[windows.starts[k]:windows.starts[k + 1]])
+        return {name for name in names if name is not None}
 
 
 def scan_shard(texts: list[str | None], phrases: Phrases) -> list[tuple[int, np.ndarray, set[str]]]:
@@ -150,15 +174,15 @@ def scan_shard(texts: list[str | None], phrases: Phrases) -> list[tuple[int, np.
 
 def _match(codes: np.ndarray, owner: np.ndarray, place: np.ndarray, phrases: Phrases, out: list) -> None:
     index, hit = ShardIndex(codes), np.zeros(len(codes) + 1, np.int64)
-    for length, (windows, items) in phrases.by_length.items():
-        low, high = index.search(windows)
+    for length, windows in phrases.by_length.items():
+        low, high = index.search(windows.codes)
         n = high - low
         which = np.repeat(np.arange(len(n)), n)
         at = index.locate(np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n))
         np.add.at(hit, at, 1)
         np.add.at(hit, at + length, -1)
         for doc, window in np.unique(np.column_stack((owner[at], which)), axis=0):
-            out[doc][2].update(items[window])
+            out[doc][2].update(phrases.items_of(windows, window))
     covered = np.flatnonzero(np.cumsum(hit[:-1]))
     cuts = np.flatnonzero(np.diff(owner[covered])) + 1
     for group in np.split(covered, cuts) if len(covered) else ():
@@ -178,7 +202,7 @@ def cut_words(text: str, gone: np.ndarray) -> str:
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", *,
-    window: int = 10, max_benchmark_chars: int = 200_000_000,
+    window: int = 10, part_chars: int = 20_000_000,
 ) -> DataFrame:
     """Add what each document shares with the benchmark.
 
@@ -189,22 +213,34 @@ def find_contamination(
     match nothing, and a null item id is not listed. Existing columns with these
     names are replaced.
 
-    The benchmark is sent to every executor, so its size is checked first: a
-    larger one than ``max_benchmark_chars`` raises ValueError and is to be given
-    in parts.
+    The benchmark is sent to every executor in parts of about ``part_chars``
+    characters (whole items, dealt by hash). With more than one part, the documents
+    are stored with what was found so far before the next part is searched for.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > max_benchmark_chars:
-        raise ValueError(f"the benchmark has {size} characters, more than {max_benchmark_chars}; pass it in parts")
-    shared = docs.sparkSession.sparkContext.broadcast(Phrases.build([tuple(r) for r in items.collect()], window))
-
-    @F.pandas_udf("n_words long, n_hit long, items array<string>, clean_text string")
-    def scan(texts: pd.Series) -> pd.DataFrame:
-        found = scan_shard(list(texts), shared.value)
-        return pd.DataFrame([
-            (n, len(gone), sorted(items), cut_words(t, gone) if len(gone) else None)
-            for t, (n, gone, items) in zip(texts, found)], columns=["n_words", "n_hit", "items", "clean_text"])
-
+    parts = max(1, -(-size // part_chars))
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
     names = ("n_words", "n_hit", "items", "clean_text")
-    return docs.withColumn("_scan", scan(text)).withColumns({c: F.col(f"_scan.{c}") for c in names}).drop("_scan")
+    found = docs.withColumn("_scan", F.struct(F.array().cast("array<long>").alias("gone"), F.array().cast("array<string>").alias("items")))
+    for k in range(parts):
+        shared = docs.sparkSession.sparkContext.broadcast(
+            Phrases.build([tuple(r) for r in items.where(part == k).collect()], window))
+        found = found.withColumn("_scan", _scan(shared)(F.col(text), F.col("_scan.gone"), F.col("_scan.items")))
+        if k + 1 < parts:
+            found = stored(found, "benchmark-part")
+    return found.withColumns({c: F.col(f"_scan.{c}") for c in names}).drop("_scan")
+
+
+def _scan(shared: Broadcast[Phrases]):
+    """A function of texts that adds matches of these phrases to earlier ones."""
+
+    @F.pandas_udf("n_words long, n_hit long, items array<string>, clean_text string, gone array<long>")
+    def scan(texts: pd.Series, gone: pd.Series, items: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, before, known, (n, hit, new) in zip(texts, gone, items, scan_shard(list(texts), shared.value)):
+            hit = np.union1d(hit, before).astype(np.int64) if len(before) else hit
+            rows.append((n, len(hit), sorted(new.union(known)), cut_words(text, hit) if len(hit) else None, hit))
+        return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "clean_text", "gone"])
+
+    return scan
