@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.linear import Row, follow_regularised_leader, softmax, temperature
-from tickwise.llm.tables import corpus_sum, mapped, sample_by_hash
+from tickwise.llm.tables import corpus_sum, mapped
 
 UNDETERMINED = "und"
 FEATURES = 1 << 15
@@ -65,11 +65,23 @@ class LanguageModel:
         return total / n
 
 
-def fit_language_model(docs: DataFrame, text: str, language: str, key: str, rows: int = 6000) -> LanguageModel | None:
+def sample_languages(docs: DataFrame, rows: int, least: int) -> DataFrame:
+    """About ``rows`` rows chosen by hash, and about ``least`` of each language that has so many."""
+    counts = docs.groupBy("language").agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    rates = counts.select("language", F.greatest(F.lit(rows / total), least / F.col("n")).alias("rate"))
+    place = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 40)) / (1 << 40)
+    return docs.join(rates, "language").where(place < F.col("rate")).drop("rate")
+
+
+def fit_language_model(
+    docs: DataFrame, text: str, language: str, key: str, rows: int = 6000, least: int = 100,
+) -> LanguageModel | None:
     """Learn from ``docs``, whose rows all may be learnt from; None without a labelled text.
 
-    Document frequencies come from all of them; the regression is fitted on the
-    ``rows`` documents with the smallest key hashes.
+    Document frequencies come from all of them. The regression is fitted on a
+    sample of about ``rows`` documents, in which every language has about
+    ``least`` documents or all that it has.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"))
     docs = docs.where(F.col("language").isNotNull() & (F.length("text") > 0))
@@ -85,7 +97,7 @@ def fit_language_model(docs: DataFrame, text: str, language: str, key: str, rows
             out["shares"].append((counts[index] / counts.sum()).astype(np.float32).tobytes())
         return out
 
-    sample = mapped(sample_by_hash(docs, "key", rows), features, "language string, grams binary, shares binary").collect()
+    sample = mapped(sample_languages(docs, rows, least), features, "language string, grams binary, shares binary").collect()
     if not sample:
         return None
     languages = sorted({r.language for r in sample})
