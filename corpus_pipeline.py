@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import decontaminate, language, lines, mixing, similar
@@ -19,17 +19,25 @@ from tickwise.llm.tables import stored
 from tickwise.sources.tables import read_table
 
 
+def _row(docs: DataFrame) -> Column:
+    """Identity of a document: its id, which may be missing or repeated, and a hash of its text.
+
+    Rows without an id come last in order.
+    """
+    return F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"], F.xxhash64(docs["text"]).alias("mark"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter; label the others with their predicted language.
+    """Drop documents without a letter; fill missing languages with the predicted one.
 
     If no document has a language to learn from, the labels stay as they are.
     """
     model = language.fit_language_model(docs, "text", "lang", "doc_id")
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_language(docs, model)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn(
-        "lang", F.col("lang_pred")).select(*docs.columns)
+    found = language.identify_language(docs.select(F.struct("*").alias("doc"), "text"), model)
+    filled = F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred"))
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(filled.alias("doc")).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,10 +46,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = similar.similarity_groups(docs, size=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents without an id stay only if nothing in their group has one, or if
+    their text's hash is the smallest. Of rows that repeat both id and text one stays.
+    """
+    marked = docs.withColumn("_row", _row(docs))
+    groups = similar.similarity_groups(marked, key="_row", size=5, percent=80)
+    verdicts = stored(
+        groups.groupBy("_row").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+        .select(F.col("_row").alias("_judged"), (F.col("first") != F.col("_row")).alias("_copy"))
+        .where((F.col("first") != F.col("_row")) | (F.col("n") > 1)), "pipeline-copies")
+    judged = marked.join(verdicts, F.col("_row") == F.col("_judged"), "left")
+    # Only repeated rows are brought together; all others stay where they are.
+    repeated = judged.where(~F.col("_copy")).dropDuplicates(["_row"])
+    return judged.where("_judged is null").unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,10 +70,16 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix: each document with the number of copies it gets, if any."""
-    taken = mixing.mix_sources(docs.select("doc_id", "source", "text")).where("taken > 0")
-    copies = taken.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    return docs.join(copies.groupBy("doc_id").agg(F.max("copies").alias("copies")), "doc_id")
+    """The training mix: each document with the number of ``copies`` it gets, if any.
+
+    An existing column of that name is replaced. Rows that repeat both id and
+    text get the same number, the largest of theirs.
+    """
+    # As text, because rounding sorts by it.
+    marked = docs.drop("copies").withColumn("_row", F.to_json(_row(docs)))
+    taken = mixing.mix_sources(marked, key="_row").where("taken > 0")
+    copies = taken.groupBy("_row").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    return marked.join(copies, "_row").drop("_row")
 
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
