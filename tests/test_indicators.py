@@ -84,6 +84,18 @@ def _golden_bars(spark):
     return spark.createDataFrame(rows, "symbol string, bar_time timestamp_ntz, close double, high double, low double")
 
 
+def test_extremes_of_any_frame_length_equal_pandas(spark):
+    draw = np.random.default_rng(6)
+    frame = pd.DataFrame({"symbol": "A", "bar_time": pd.date_range("2020-01-01", periods=1500, freq="h"), "low": draw.normal(size=1500)})
+    frame["high"] = frame.low + draw.random(1500)
+    lengths = (1, 2, 32, 33, 36, 97, 700)
+    blocked = blocked_bars(spark.createDataFrame(frame), 700, block_rows=512)
+    found = home_rows(ind.add_rolling_extrema(blocked, lengths)).toPandas().sort_values("bar_time")
+    for n in lengths:
+        np.testing.assert_array_equal(found[f"low_min_{n}"], frame.low.rolling(n).min())
+        np.testing.assert_array_equal(found[f"high_max_{n}"], frame.high.rolling(n).max())
+
+
 def test_golden_bars(spark):
     """Eight bars with n = 3 and a 2/4-row crossover, against hand-computed values."""
     blocked = blocked_bars(_golden_bars(spark), 8)

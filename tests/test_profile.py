@@ -22,6 +22,13 @@ def test_quartiles_equal_pandas_for_groups_of_any_size(spark):
         np.testing.assert_allclose(found[ours].astype(float).loc[want.index], want[theirs], rtol=1e-9, atol=1e-12)
 
 
+def test_columns_with_missing_values_are_described_apart(spark):
+    rows = [("A", 1.0, None), ("A", 3.0, 5), ("A", 4.0, 7), ("B", 2.0, None)]
+    found = {(r.symbol, r.column_name): (r.cnt, r.q25, r.q50, r["max"])
+             for r in describe(spark.createDataFrame(rows, "symbol string, close double, volume long"), columns=["close", "volume"]).collect()}
+    assert found == {("A", "close"): (3, 2.0, 3.0, 4.0), ("A", "volume"): (2, 5.5, 6.0, 7.0), ("B", "close"): (1, 2.0, 2.0, 2.0)}
+
+
 def test_constant_columns_have_no_correlation(spark):
     rows = [("A", 0.1, float(k), 2.0 * k) for k in range(3)]
     frame = spark.createDataFrame(rows, "symbol string, flat double, x double, y double")

@@ -6,9 +6,12 @@ Both smoothers of the indicators are the linear recurrence
 
 * within a sub-block, ``local = r^j * running_sum(z * r^-j)`` (j is the row's
   offset in the sub-block, small enough that ``r^-j`` cannot overflow);
-* the carry into a sub-block folds the end values of the previous sub-blocks,
-  ``carry = carry * r^256 + end``; sub-blocks further back than ``reach`` weigh
-  less than ``tol`` and are left out;
+* the carry into a sub-block adds up the end values of the previous sub-blocks,
+  each decayed by ``r^256`` a sub-block; those further back than ``reach`` weigh
+  less than ``tol`` and are left out. The decay depends on the distance, so ends
+  are weighted within runs of ``reach`` sub-blocks, of which a frame meets two at
+  most, and each run's plain sum is decayed as a whole. All rows of a sub-block
+  share one frame, hence one carry;
 * ``S = local + r^(j+1) * carry``.
 
 The sum starts at the first row of the (symbol, block) partition. Blocks after
@@ -57,11 +60,14 @@ def with_carry(local: Column, r: float, group_cols: list[str], tol: float = TOLE
     if r == 0.0:
         return local
     j = (F.col(POS) - F.col(SUB) * SUB_BLOCK_ROWS).cast("double")
-    is_end = j == SUB_BLOCK_ROWS - 1
-    ends = F.array_sort(
-        F.collect_list(F.when(is_end, F.struct(F.col(SUB).alias("s"), local.alias("v"))))
-        .over(carry_window(group_cols, carry_reach(r, tol)))
-    )
-    decay = F.lit(r ** SUB_BLOCK_ROWS)
-    carry = F.aggregate(ends, F.lit(0.0), lambda acc, e: acc * decay + e["v"])
+    reach = carry_reach(r, tol)
+    frame, decay = carry_window(group_cols, reach), r ** SUB_BLOCK_ROWS
+    power = lambda k: F.pow(F.lit(decay), k.cast("double"))
+    weighted = F.when(j == SUB_BLOCK_ROWS - 1, local * power(-(F.col(SUB) % reach)))
+    odd = F.floor(F.col(SUB) / reach) % 2 == 1
+    sums = [F.coalesce(F.sum(F.when(side, weighted)).over(frame), F.lit(0.0)) for side in (~odd, odd)]
+    last = F.col(SUB) - 1
+    last_odd = F.floor(last / reach) % 2 == 1
+    near, far = F.when(last_odd, sums[1]).otherwise(sums[0]), F.when(last_odd, sums[0]).otherwise(sums[1])
+    carry = F.when(last >= 0, power(last % reach) * (near + F.lit(decay ** reach) * far)).otherwise(0.0)
     return local + F.pow(F.lit(r), j + 1) * carry

@@ -8,6 +8,8 @@ prices, so a frame is full exactly when the row's position reaches its length.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from tickwise.schema import (
 GROUP = ["symbol"]
 # Relative margin by which the short mean must exceed the long mean to buy.
 SIGNAL_MARGIN = 1e-12
+# Longest frame whose rows are read again for every row.
+DIRECT_FRAME_ROWS = 32
 
 
 def _w() -> Window:
@@ -177,12 +181,22 @@ def add_rsi(df: DataFrame, periods=RSI_PERIODS, keep_smoothed: bool = False) ->
 
 
 def add_rolling_extrema(df: DataFrame, windows=STOCH_WINDOWS) -> DataFrame:
+    """Lowest low and highest high of the last n rows, null until the frame is full.
+
+    A long frame is covered by shorter ones that end at earlier rows, so that a
+    row costs about twice the root of n instead of n.
+    """
+    short = {n: math.isqrt(n) if n > DIRECT_FRAME_ROWS else n for n in windows}
+    parts = {b: (F.min("low").over(_trailing(b)), F.max("high").over(_trailing(b))) for b in set(short.values())}
+    out = df.select("*", *[c.alias(f"_{side}{b}") for b, pair in parts.items() for side, c in zip(("low", "high"), pair)])
     cols = []
-    for n in windows:
+    for n, b in short.items():
+        ends = [*range(0, n - b, b), n - b]
         full = _pos() >= n - 1
-        cols.append(F.when(full, F.min("low").over(_trailing(n))).alias(f"low_min_{n}"))
-        cols.append(F.when(full, F.max("high").over(_trailing(n))).alias(f"high_max_{n}"))
-    return df.select("*", *cols)
+        for name, side, pick in ((f"low_min_{n}", "low", F.least), (f"high_max_{n}", "high", F.greatest)):
+            found = [F.lag(f"_{side}{b}", k).over(_w()) if k else F.col(f"_{side}{b}") for k in ends]
+            cols.append(F.when(full, pick(*found) if len(found) > 1 else found[0]).alias(name))
+    return out.select("*", *cols).drop(*[f"_{side}{b}" for b in parts for side in ("low", "high")])
 
 
 def add_stochastic(df: DataFrame, windows=STOCH_WINDOWS, with_d: bool = True,

@@ -19,6 +19,8 @@ from tickwise.sources.validity import normalize_symbol
 
 QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 100_000
+#: Tasks that a large group's rows are spread over when they meet its brackets.
+GROUP_SLICES = 64
 
 
 def table_shape(bars: DataFrame, value_columns=VALUE_COLUMNS) -> DataFrame:
@@ -48,42 +50,54 @@ def describe(df: DataFrame, group_cols=("symbol",), columns=VALUE_COLUMNS,
     """Count, mean, sample std, min, exact interpolated quartiles and max per group and column.
 
     Quartile q sits at position ``p = (cnt - 1) * q``; the value is
-    ``x[floor p] + (x[floor p + 1] - x[floor p]) * (p - floor p)``.
+    ``x[floor p] + (x[floor p + 1] - x[floor p]) * (p - floor p)``. All columns of
+    a row are read together. The brackets meet the rows by group and slice, so a
+    large group is spread over ``GROUP_SLICES`` tasks. Columns without a value in
+    a group have no row.
     """
-    group = [*group_cols, "column_name"]
-    long = _long_values(df, list(group_cols), list(columns)).where(F.col("v").isNotNull())
+    group = list(group_cols)
+    values = df.select(*group, *[F.col(c).cast("double").alias(c) for c in columns])
     eps = 2.0 / accuracy
     probes = []
     for q in QUARTILES:
         probes += [max(0.0, q - eps), min(1.0, q + eps)]
-    stats = long.groupBy(*group).agg(
-        *_moments(F.col("v")), F.max("v").alias("max"),
-        F.percentile_approx("v", probes, accuracy).alias("_br"),
-    )
-    with_br = long.join(stats.select(*group, "_br"), group)
-    band_aggs = []
-    for i, _ in enumerate(QUARTILES):
-        a, b = F.col("_br")[2 * i], F.col("_br")[2 * i + 1]
-        v = F.col("v")
-        band_aggs += [
+    stats = values.groupBy(*group).agg(*[
+        F.struct(*_moments(F.col(c)), F.max(c).alias("max"), F.percentile_approx(c, probes, accuracy).alias("_br")).alias(f"_stats_{c}")
+        for c in columns])
+    brackets = stats.select(
+        *group, *[F.col(f"_stats_{c}._br").alias(f"_br_{c}") for c in columns],
+        F.explode(F.sequence(F.lit(0), F.lit(GROUP_SLICES - 1))).alias("_slice"))
+    sliced = values.withColumn("_slice", F.pmod(F.xxhash64(*columns), F.lit(GROUP_SLICES)).cast("int"))
+    bands = sliced.join(brackets, [*group, "_slice"]).groupBy(*group).agg(*[
+        F.struct(*_band_counts(F.col(c), F.col(f"_br_{c}"))).alias(f"_bands_{c}") for c in columns])
+    each = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_stats_{c}").alias("stats"), F.col(f"_bands_{c}").alias("bands"))
+        for c in columns])).alias("_column")
+    out = (stats.join(bands, group, "left").select(*group, each)
+           .select(*group, "_column.column_name", "_column.stats.*", "_column.bands.*").where("cnt > 0"))
+    quartiles = []
+    for i, q in enumerate(QUARTILES):
+        p = (F.col("cnt") - 1) * q
+        k = F.floor(p)
+        lo, hi = _order_stat(k, i), _order_stat(F.least(k + 1, F.col("cnt") - 1), i)
+        quartiles.append((lo + (hi - lo) * (p - k)).alias(f"q{int(q * 100)}"))
+    return out.select(*group, "column_name", "cnt", "mean", "std", "min", *quartiles, "max")
+
+
+def _band_counts(v: Column, brackets: Column) -> list[Column]:
+    """What :func:`_order_stat` needs of each quartile's bracket ``[a, b]``."""
+    found = []
+    for i in range(len(QUARTILES)):
+        a, b = brackets[2 * i], brackets[2 * i + 1]
+        found += [
             F.count_if(v < a).alias(f"_lt{i}"),
             F.count_if(v == a).alias(f"_ea{i}"),
             F.count_if((v == b) & (a != b)).alias(f"_eb{i}"),
             F.sort_array(F.collect_list(F.when((v > a) & (v < b), v))).alias(f"_mid{i}"),
-            F.first(a).alias(f"_a{i}"), F.first(b).alias(f"_b{i}"),
+            F.max(a).alias(f"_a{i}"), F.max(b).alias(f"_b{i}"),
             F.max(F.when(v < a, v)).alias(f"_below{i}"), F.min(F.when(v > b, v)).alias(f"_above{i}"),
         ]
-    bands = with_br.groupBy(*group).agg(*band_aggs)
-    out = stats.drop("_br").join(bands, group, "left")
-    quartiles = []
-    for i, q in enumerate(QUARTILES):
-        p = (F.col("cnt") - 1) * q
-        k = F.floor(p)
-        frac = p - k
-        lo = _order_stat(k, i)
-        hi = _order_stat(F.least(k + 1, F.col("cnt") - 1), i)
-        quartiles.append(F.when(F.col("cnt") > 0, lo + (hi - lo) * frac).alias(f"q{int(q * 100)}"))
-    return out.select(*group, "cnt", "mean", "std", "min", *quartiles, "max")
+    return found
 
 
 def _order_stat(k: Column, i: int) -> Column:
