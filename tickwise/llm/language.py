@@ -66,12 +66,15 @@ class LanguageModel:
 
 
 def sample_languages(docs: DataFrame, rows: int, least: int) -> DataFrame:
-    """About ``rows`` rows chosen by hash, and about ``least`` of each language that has so many."""
-    counts = docs.groupBy("language").agg(F.count("*").alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    rates = counts.select("language", F.greatest(F.lit(rows / total), least / F.col("n")).alias("rate"))
+    """About ``rows`` rows chosen by hash, and about ``least`` of each language that has so many.
+
+    The languages are few enough to broadcast: a model has thousands of weights for each.
+    """
+    counts = [(r.language, r["count"]) for r in docs.groupBy("language").count().collect()]
+    total = sum(n for _, n in counts)
+    rates = docs.sparkSession.createDataFrame([(name, max(rows / total, least / n)) for name, n in counts], "language string, rate double")
     place = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 40)) / (1 << 40)
-    return docs.join(rates, "language").where(place < F.col("rate")).drop("rate")
+    return docs.join(F.broadcast(rates), "language").where(place < F.col("rate")).drop("rate")
 
 
 def fit_language_model(
