@@ -13,9 +13,13 @@ from tickwise import workspace
 from tickwise.operators.features import feature_rows
 from tickwise.operators.returns import signal_change_events
 from tickwise.schema import CLEAN_BAR_COLUMNS, FEATURE_TABLE_COLUMNS
-from tickwise.sources.incremental import _merge, load_batches, merge_loads, merge_loads_with_features
+from tickwise.sources.incremental import (
+    bar_table, current_bars, load_batches, merge_loads, merge_loads_with_features, upsert_bars,
+)
 from tickwise.sources.ingest import BarInputs, clean_bars, delivered_rows
-from tickwise.streaming.bar_stream import current_alerts, current_bars, run_bar_stream
+from tickwise.sources.slices import SlicedTable
+from tickwise.streaming.bar_stream import current_alerts, run_bar_stream
+from tickwise.streaming.landing import rows_not_landed
 
 
 def _state() -> str:
@@ -33,12 +37,12 @@ def test_merge_resumes_and_matches_batch_ingest(spark, data_root):
     want = clean_bars(inputs).persist()
     state = _state()
     merge_loads(spark, inputs, state, batch_loads=4, max_batches=2)
-    assert workspace.latest_version(spark, f"{state}/bars") == 2
+    assert bar_table(spark, state).version() == 2
     got = merge_loads(spark, inputs, state, batch_loads=4)
     _same_bars(got, want)
-    last = workspace.latest_version(spark, f"{state}/bars")
+    last = bar_table(spark, state).version()
     again = merge_loads(spark, inputs, state, batch_loads=4)
-    assert workspace.latest_version(spark, f"{state}/bars") == last
+    assert bar_table(spark, state).version() == last
     _same_bars(again, want)
     _same_bars(merge_loads(spark, inputs, _state(), batch_loads=1), want)
 
@@ -60,13 +64,66 @@ def test_redoing_a_batch_rewrites_the_same_rows(spark, data_root):
     inputs = BarInputs.read(spark, os.path.join(data_root, "odd"))
     state = _state()
     merge_loads(spark, inputs, state, batch_loads=3, max_batches=3)
-    root = f"{state}/bars"
-    before = spark.read.parquet(workspace.version_path(root, 2))
+    stored = current_bars(spark, state).toPandas()
     batch3 = load_batches(inputs.bar_loads, 3).where("batch = 3").select("load_id")
-    redo = _merge(before, delivered_rows(inputs).join(batch3, "load_id", "left_semi"))
-    stored = spark.read.parquet(workspace.version_path(root, 3))
-    assert redo.exceptAll(stored.select(*redo.columns)).count() == 0
-    assert stored.select(*redo.columns).exceptAll(redo).count() == 0
+    upsert_bars(spark, state, delivered_rows(inputs).join(batch3, "load_id", "left_semi"), 3)
+    assert bar_table(spark, state).version() == 3
+    assert_same_rows(current_bars(spark, state), stored, ["symbol", "bar_time"])
+
+
+def _delivery(spark, rows):
+    """Made-up valid bars: (symbol, day, close, load_id), loads landing in order of their id."""
+    return spark.createDataFrame(rows, "symbol string, day string, close double, load_id long").select(
+        "symbol", F.col("day").cast("timestamp_ntz").alias("bar_time"),
+        *[F.col("close").alias(c) for c in ("open", "high", "low")], "close", F.col("close").alias("adj_close"),
+        F.lit(1).cast("long").alias("volume"), "load_id",
+        F.timestamp_seconds("load_id").cast("timestamp_ntz").alias("loaded_at"), F.lit(True).alias("valid"))
+
+
+def test_an_update_rewrites_only_the_slices_it_touches(spark):
+    state = _state()
+    upsert_bars(spark, state, _delivery(spark, [("A", "2020-05-01", 1.0, 1), ("A", "2021-05-01", 2.0, 1),
+                                                ("B", "2021-05-01", 3.0, 1)]), 1)
+    # A newer load restates one bar; an older one must not win over it.
+    upsert_bars(spark, state, _delivery(spark, [("A", "2021-05-01", 9.0, 3), ("A", "2021-06-01", 4.0, 3)]), 2)
+    upsert_bars(spark, state, _delivery(spark, [("A", "2021-05-01", 7.0, 2)]), 3)
+    table = bar_table(spark, state)
+    by_year = {}
+    for name, version in table.index(2).items():
+        by_year.setdefault(name.split("-")[1], set()).add(version)
+    assert by_year["2020"] == {1} and 2 in by_year["2021"]
+    got = {(r.symbol, str(r.bar_time.date())): r.close for r in current_bars(spark, state).collect()}
+    assert got == {("A", "2020-05-01"): 1.0, ("A", "2021-05-01"): 9.0, ("A", "2021-06-01"): 4.0, ("B", "2021-05-01"): 3.0}
+
+
+def test_an_unfinished_version_leaves_the_table_as_it_was(spark):
+    state = _state()
+    upsert_bars(spark, state, _delivery(spark, [("A", "2020-05-01", 1.0, 1)]), 1)
+    # Rows of version 2 were written, but the stop came before its index.
+    stray = workspace.version_path(f"{state}/bars/rows", 2) + "/slice=0-2020"
+    _delivery(spark, [("A", "2020-05-01", 5.0, 2)]).write.parquet(stray)
+    assert [r.close for r in current_bars(spark, state).collect()] == [1.0]
+    upsert_bars(spark, state, _delivery(spark, [("A", "2020-05-02", 6.0, 2)]), 2)
+    assert sorted(r.close for r in current_bars(spark, state).collect()) == [1.0, 6.0]
+
+
+def test_a_slice_left_without_rows_disappears(spark):
+    table = SlicedTable(spark, _state())
+    rows = _delivery(spark, [("A", "2020-05-01", 1.0, 1), ("A", "2021-05-01", 2.0, 1)])
+    table.replace(rows, set(), 1)
+    gone = {name for name in table.index(1) if name.endswith("2020")}
+    table.replace(rows.limit(0), gone, 2)
+    assert [r.close for r in table.read(2).collect()] == [2.0]
+    assert table.read(1).count() == 2
+
+
+def test_landing_finds_rows_added_to_a_known_load(spark):
+    landed = spark.createDataFrame([("A", 1.0, 1), ("A", 2.0, 1), ("B", 1.0, 2), ("C", 1.0, None)],
+                                   "symbol string, close double, load_id long")
+    more = spark.createDataFrame([("A", 2.0, 1), ("A", 3.0, 1), ("D", 1.0, None), ("E", 5.0, 3)], landed.schema)
+    assert rows_not_landed(landed, landed).count() == 0
+    got = rows_not_landed(landed.unionByName(more), landed)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, more.collect()))
 
 
 def test_feature_update_matches_full_recompute(spark, sf001):

@@ -2,16 +2,18 @@
 
 ``price_bars`` is read as a file stream; ``bar_loads`` is a static lookup. Each
 micro-batch is normalized and validated like a batch ingest; invalid rows go
-to a quarantine folder keyed by batch id, and valid rows are upserted into a
-snapshot version of the bar table numbered by batch id. Spark's checkpoint
-records which batches are committed; a batch replayed after a restart rewrites
-the same quarantine folder and the same version, so nothing is lost or doubled.
+to a quarantine folder keyed by batch id, and valid rows are upserted into the
+bar table as a version numbered by batch id, which rewrites only the slices that
+the batch touches. Spark's checkpoint records which batches are committed; a
+batch replayed after a restart finds its version finished or writes it again, so
+nothing is lost or doubled.
 The upsert keeps, per (symbol, bar_time), the row of the latest landed load,
 whatever the arrival order.
 
 With ``alerts`` the job also keeps the table of crossover events current: the
-events of every symbol a batch touched are recomputed over its updated series,
-so late or restated bars withdraw or add alerts.
+events of every symbol a batch touched are recomputed over its updated series
+and replaced from the earliest bar of the batch on, so late or restated bars
+withdraw or add alerts.
 """
 
 from __future__ import annotations
@@ -19,41 +21,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise import workspace
 from tickwise.operators.returns import signal_change_events
-from tickwise.schema import CLEAN_BAR_COLUMNS, CLEAN_BAR_SCHEMA
-from tickwise.sources.incremental import STATE_COLUMNS, _merge
+from tickwise.sources.incremental import bar_table, changed_since, current_bars, upsert_bars
 from tickwise.sources.ingest import BarInputs, delivered_rows
+from tickwise.sources.slices import SlicedTable, replace_since
 from tickwise.sources.validity import invalid_reason
 
 EVENT_SCHEMA = "symbol string, bar_time timestamp_ntz, close double, signal double, event string"
 
 
-def _previous(spark: SparkSession, root: str, below: int) -> DataFrame | None:
-    done = [v for v in range(below - 1, 0, -1) if workspace.path_exists(spark, workspace.version_path(root, v) + "/_SUCCESS")]
-    return spark.read.parquet(workspace.version_path(root, done[0])) if done else None
-
-
 def _process_batch(spark: SparkSession, bar_loads: DataFrame, state_dir: str, alerts: bool):
     def run(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        rows = delivered_rows(BarInputs(batch, bar_loads, None)).persist()
-        (rows.where(~F.col("valid")).drop("valid").withColumn("reason", invalid_reason())
-         .write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}"))
-        bars_root = f"{state_dir}/bars"
-        current = _previous(spark, bars_root, version)
-        merged_path = workspace.version_path(bars_root, version)
-        _merge(current, rows).select(*STATE_COLUMNS).write.mode("overwrite").parquet(merged_path)
-        if alerts:
-            merged = spark.read.parquet(merged_path)
-            touched = rows.where("valid").select("symbol").distinct()
-            fresh = signal_change_events(merged.join(touched, "symbol", "left_semi"))
-            alerts_root = f"{state_dir}/alerts"
-            old = _previous(spark, alerts_root, version)
-            if old is not None:
-                fresh = old.join(touched, "symbol", "left_anti").unionByName(fresh)
-            fresh.write.mode("overwrite").parquet(workspace.version_path(alerts_root, version))
-        rows.unpersist()
+        bars, events = bar_table(spark, state_dir), alert_table(spark, state_dir)
+        if bars.version() < version:
+            rows = delivered_rows(BarInputs(batch, bar_loads, None)).persist()
+            (rows.where(~F.col("valid")).drop("valid").withColumn("reason", invalid_reason())
+             .write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}"))
+            upsert_bars(spark, state_dir, rows, version)
+            rows.unpersist()
+        if alerts and events.version() < version:
+            changed = changed_since(spark, state_dir, events.version(), version).persist()
+            series = current_bars(spark, state_dir).join(changed.select("symbol"), "symbol", "left_semi")
+            replace_since(events, signal_change_events(series), changed, set(bars.index(version)), version)
+            changed.unpersist()
     return run
 
 
@@ -69,15 +60,12 @@ def run_bar_stream(spark: SparkSession, price_bars_path: str, bar_loads: DataFra
     query.awaitTermination()
 
 
-def current_bars(spark: SparkSession, state_dir: str) -> DataFrame:
-    v = workspace.latest_version(spark, f"{state_dir}/bars")
-    if v is None:
-        return spark.createDataFrame([], CLEAN_BAR_SCHEMA)
-    return spark.read.parquet(workspace.version_path(f"{state_dir}/bars", v)).select(*CLEAN_BAR_COLUMNS)
+def alert_table(spark: SparkSession, state_dir: str) -> SlicedTable:
+    return SlicedTable(spark, f"{state_dir}/alerts")
 
 
 def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    v = workspace.latest_version(spark, f"{state_dir}/alerts")
-    if v is None:
-        return spark.createDataFrame([], EVENT_SCHEMA)
-    return spark.read.parquet(workspace.version_path(f"{state_dir}/alerts", v))
+    """The crossover events of the bars streamed so far."""
+    table = alert_table(spark, state_dir)
+    events = table.read(table.version())
+    return spark.createDataFrame([], EVENT_SCHEMA) if events is None else events

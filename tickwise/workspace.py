@@ -76,15 +76,15 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/{VERSION_PREFIX}{version:09d}"
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest version under ``root`` whose write completed (has ``_SUCCESS``).
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Highest version under ``root`` (before ``below``) whose write completed (has ``_SUCCESS``).
 
     Versioned snapshots make each step atomic: an interrupted write leaves an
     incomplete version that readers ignore, and redoing the step rewrites it.
     """
-    done = []
-    for name in list_children(spark, root):
-        if name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if path_exists(spark, f"{root}/{name}/_SUCCESS"):
-                done.append(int(name[1:]))
-    return max(done) if done else None
+    numbers = [int(name[1:]) for name in list_children(spark, root)
+               if name.startswith(VERSION_PREFIX) and name[1:].isdigit()]
+    for version in sorted(numbers, reverse=True):
+        if (below is None or version < below) and path_exists(spark, version_path(root, version) + "/_SUCCESS"):
+            return version
+    return None
