@@ -77,8 +77,11 @@ def bars_range_scan(spark: SparkSession, data_dir: str, symbols: list[str] | Dat
 
 
 def csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write every bar as vendor-layout CSV, one folder per symbol, and read it back."""
-    path = path or workspace.job_dir(spark, "csv_export", "bars")
+    """Write every bar as vendor-layout CSV, one folder per symbol, and read it back.
+
+    Without ``path`` every export gets a folder of its own, so results of earlier ones stay readable.
+    """
+    path = path or workspace.run_dir(spark, "csv_export")
     write_bar_csv(stored_clean_bars(spark, data_dir), path)
     return read_bar_csv(spark, path)
 
