@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.pandas_reference import all_indicators
 from tickwise.operators import profile
 from tickwise.plans import bar_jobs, indicator_jobs
-from tickwise.schema import BAR_COLUMNS, VALUE_COLUMNS
+from tickwise.schema import BAR_COLUMNS, FEATURES, VALUE_COLUMNS
 from tickwise.sources.ingest import BarInputs, clean_bars
 
 KEY = ["symbol", "bar_time"]
@@ -106,3 +106,16 @@ def test_symbol_summary_adds_the_backtest_up(spark, sf001, backtest):
         strategy_return_sum=("strategy_return", "sum")).reset_index()
     got = indicator_jobs.symbol_return_summary(spark, sf001)
     assert_same_rows(got.select(*want.columns), want, ["symbol"])
+
+
+def test_views_of_the_feature_table_keep_its_rows(spark, sf001):
+    table = indicator_jobs.feature_table(spark, sf001).toPandas()
+    assert len(table)
+    assert_same_rows(indicator_jobs.close_series(spark, sf001), table[[*KEY, "close"]], KEY)
+    split = indicator_jobs.feature_label_split(spark, sf001).toPandas().sort_values(KEY)
+    table = table.sort_values(KEY)
+    assert np.allclose(np.vstack(split["features"]), table[FEATURES].to_numpy(), rtol=1e-12)
+    assert split["label"].tolist() == table["signal"].tolist()
+    counts = table.groupby(["symbol", "signal"]).size().rename("n_rows").reset_index()
+    counts["share"] = counts["n_rows"] / counts.groupby("symbol")["n_rows"].transform("sum")
+    assert_same_rows(indicator_jobs.class_balance(spark, sf001), counts, ["symbol", "signal"])
