@@ -89,6 +89,32 @@ def test_gaps_skip_weekends_and_split_at_delivered_bars(spark):
                    ("PAIR-USD", at(4, 6), at(4, 6), 1), ("PAIR-USD", at(4, 18), at(5, 18), 5)}
 
 
+def test_gaps_of_a_series_whose_partition_is_split(spark):
+    # Made up: one long series of minute bars with a hole of three, beside short ones. The settings have Spark split its partition.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    minutes = spark.range(0, 14 * 1440, 1, 16).where("id NOT BETWEEN 5000 AND 5002").selectExpr(
+        "'LONG-USD' AS symbol", "timestampadd(MINUTE, id, TIMESTAMP_NTZ'2020-01-01 00:00:00') AS bar_time")
+    names = [f"S{k}" for k in range(40)]
+    bars = minutes.union(spark.createDataFrame([(s, datetime(2020, 1, 1)) for s in names], "symbol string, bar_time timestamp_ntz"))
+    loads = spark.createDataFrame(
+        [("LONG-USD", date(2020, 1, 1), date(2020, 1, 15), "ok")] + [(s, date(2020, 1, 1), date(2020, 1, 2), "ok") for s in names],
+        "symbol string, requested_start date, requested_end date, status string")
+    instruments = spark.createDataFrame([("LONG-USD", "crypto", 60, None)] + [(s, "crypto", 86400, None) for s in names],
+                                        "symbol string, asset_class string, bar_seconds int, listed_on date")
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = [tuple(r) for r in bar_reports.bar_gap_report(bars, loads, instruments).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert got == [("LONG-USD", datetime(2020, 1, 4, 11, 20), datetime(2020, 1, 4, 11, 22), 3)]
+
+
 def test_rollup_takes_first_open_and_last_close(spark):
     rows = [("P", datetime(2020, 1, 1, h), o, o + 2, o - 2, o + 1, o + 1, 5) for h, o in ((9, 20.0), (3, 10.0), (6, 30.0))]
     got = bar_reports.daily_bar_rollup(spark.createDataFrame(rows, "symbol string, bar_time timestamp_ntz, " + VALUES))

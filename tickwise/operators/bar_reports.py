@@ -60,11 +60,18 @@ def bar_gap_report(bars: DataFrame, bar_loads: DataFrame, instruments: DataFrame
     into = F.timestamp_diff("MICROSECOND", day.cast("timestamp_ntz"), F.col("bar_time"))
     step = F.col("bar_seconds") * F.lit(1_000_000).cast("long")
     on_grid = (F.pmod(into, step) == 0) & (F.weekday(day) < F.col("week_days"))
-    present = bars.select("symbol", "bar_time").join(spans, "symbol").where(on_grid).withColumn(
-        "slot", _slot(day) + F.floor(into / step)).where("slot >= low AND slot < high")
-    columns = ["symbol", "bar_seconds", "week_days", "per_day", "slot"]
-    edges = spans.withColumn("slot", F.explode(F.array(F.col("low") - 1, F.col("high"))))
-    rows = blocked_bars(present.select(*columns).unionByName(edges.select(*columns)), 1, order_col="slot")
+    # One bar before and one after the requested range close the first and last gap. They join the bars before the
+    # spans do: the two sides of a later union would both be parted by symbol, and Spark then pairs their
+    # partitions, which fails once it has split those of a long series.
+    ends = spans.select("symbol", F.lit(None).cast("timestamp_ntz").alias("bar_time"),
+                        F.explode(F.array(F.lit(False), F.lit(True))).alias("after"))
+    marks = bars.select("symbol", "bar_time", F.lit(None).cast("boolean").alias("after")).unionByName(ends)
+    slot = (F.when(F.col("after"), F.col("high")).when(~F.col("after"), F.col("low") - 1)
+            .when(on_grid, _slot(day) + F.floor(into / step)))
+    expected = F.col("after").isNotNull() | F.col("slot").between(F.col("low"), F.col("high") - 1)
+    numbered = marks.join(spans, "symbol").withColumn("slot", slot).where(expected).select(
+        "symbol", "bar_seconds", "week_days", "per_day", "slot")
+    rows = blocked_bars(numbered, 1, order_col="slot")
     before = F.lag("slot", 1).over(series_window(["symbol"]))
     return home_rows(rows.withColumn("before", before)).where("slot > before + 1").select(
         "symbol", _slot_time(F.col("before") + 1).alias("gap_start"), _slot_time(F.col("slot") - 1).alias("gap_end"),
