@@ -29,6 +29,21 @@ def arrays(train):
     return rows, rows[FEATURES].to_numpy(float), rows["label"].to_numpy(float), rows["fold"].to_numpy()
 
 
+def test_training_rows_are_not_kept_in_memory(spark, sf001, blocks):
+    scored = blocks.with_scores(lambda b: np.zeros(len(b.label)))
+    rows = [blocks.df, scored.df, *modelling._split_rows(spark, sf001)]
+    assert not any(df.storageLevel.useMemory for df in rows)
+
+
+def test_joined_blocks_keep_their_samples(blocks):
+    parts = list(packed._unpacked(blocks.df.toArrow().to_batches(), blocks.width))
+    parts += [packed.Block(b.number + 99, b.x, b.bins, b.label, b.fold, b.score) for b in parts]
+    (whole,) = packed.joined(iter(parts), len(parts))
+    drawn = [trees.Forest().weights(3, part) for part in parts]
+    assert (trees.Forest().weights(3, whole) == np.concatenate(drawn)).all()
+    assert (whole.x == np.concatenate([part.x for part in parts])).all()
+
+
 def test_models_from_fold_sums_equal_fits_on_the_other_folds(train, blocks, arrays):
     x = arrays[1]
     for fit, plain in ((linear.fit_naive_bayes, linear.GaussianNaiveBayes), (linear.fit_discriminant, linear.LinearDiscriminant)):
