@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tickwise.operators import splits
-from tickwise.operators.estimators.arimax import fit_ar1_regression
+from tickwise.operators.estimators.arimax import ar1_statistics, fit_ar1_regression
 from tickwise.operators.estimators.catalogue import classifier
 from tickwise.operators.estimators.linear import GaussianNaiveBayes, LinearDiscriminant
 from tickwise.operators.estimators.neighbors import NearestNeighbors
@@ -48,6 +48,14 @@ def test_fold_sizes_follow_the_rule(spark):
     assert [r.fold for r in first] == [0, 0, 0]
 
 
+def test_stored_positions_give_the_split_without_a_shuffle(spark, sf01):
+    rows = modelling.modelling_rows(spark, sf01)
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    columns = ["symbol", "bar_time", "is_validation", "fold", "_pos", "_n"]
+    numbered = splits.chronological_split(stored_features(spark, sf01)).select(*columns)
+    assert rows.count() == numbered.count() and rows.select(*columns).exceptAll(numbered).count() == 0
+
+
 def test_seeded_split_is_repeatable_and_exact(spark, sf01):
     feats = stored_features(spark, sf01)
     a = splits.seeded_split(feats, 7).where("is_validation").select("symbol", "bar_time")
@@ -169,6 +177,19 @@ def test_ar1_recovers_planted_coefficients(spark):
         assert abs(r.phi - 0.6) < 0.15 and abs(r.intercept - 1) < 0.15 and abs(r.coef[0] - 2) < 0.15
 
 
+def test_ar1_sums_of_blocks_add_up(spark):
+    # Made up: one series longer than a block.
+    rows = spark.range(70_000).selectExpr("'S' AS symbol", "id AS _pos", "70000L AS _n", "sin(id * 0.37D) AS x",
+                                          "double(id % 7 < 3) AS label")
+    parts = ar1_statistics(rows, ["x"]).toPandas().sort_values("block")
+    assert parts["n"].tolist() == [65_536, 4_464]
+    t = np.arange(70_000)
+    values = np.stack([np.sin(t * 0.37), (t % 7 < 3).astype(float)])
+    z = np.vstack([np.ones(len(t)), (values - values.mean(1)[:, None]) / values.std(1)[:, None]])
+    for name, want in (("a0", z[:, 1:] @ z[:, 1:].T), ("a1", z[:, 1:] @ z[:, :-1].T), ("a2", z[:, :-1] @ z[:, :-1].T)):
+        assert np.allclose(np.sum(np.stack(parts[name]), axis=0), want.ravel(), atol=1e-6)
+
+
 def test_ar1_train_mse_matches_its_fitted_values(spark, split_rows):
     rows = split_rows.where(~F.col("is_validation"))
     fits = fit_ar1_regression(rows).collect()
