@@ -150,3 +150,27 @@ def test_series_do_not_affect_each_other_and_order_does_not_matter(spark, sf01):
     together = (feature_rows(bars.orderBy(F.rand(7))).where(F.col("symbol") == "QVZ-USD")
                 .toPandas().sort_values("bar_time").reset_index(drop=True))
     pd.testing.assert_frame_equal(alone, together, check_exact=False, rtol=1e-12)
+
+
+def test_feature_rows_equal_the_window_operators_in_one_pass(spark):
+    """Made-up series: one longer than a block, one with equal prices for a while, one too short."""
+    start, draw = datetime(2020, 1, 1), np.random.default_rng(5)
+    rows = []
+    for symbol, count in (("LONG", 1300), ("FLAT", 500), ("SHORT", 150)):
+        close = 50 + np.cumsum(draw.normal(0, 0.1, count))
+        if symbol == "FLAT":
+            close[300:360] = 50.0
+        spread = np.where(close == 50.0, 0.0, draw.uniform(0, 1, count))
+        rows += [(symbol, start + timedelta(days=i), c, c + s, c - s, c / 2)
+                 for i, (c, s) in enumerate(zip(close.tolist(), spread.tolist()))]
+    bars = spark.createDataFrame(rows, "symbol string, bar_time timestamp_ntz, close double, high double, low double, adj_close double")
+    table = feature_rows(bars, block_rows=512)
+    windows = ind.add_crossover_signal(blocked_bars(bars, 2000))
+    for add in (ind.add_ema, ind.add_roc, ind.add_momentum, ind.add_rsi, ind.add_stochastic, ind.add_sma):
+        windows = add(windows)
+    want = home_rows(windows).na.drop("any", subset=FEATURES).select(*table.columns)
+    got, want = (df.toPandas().sort_values(["symbol", "bar_time"], ignore_index=True) for df in (table, want))
+    assert set(got["symbol"]) == {"LONG", "FLAT"}
+    pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9, atol=1e-9)
+    # Only the numbering of bars takes windows: no row passes through one for each indicator.
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
