@@ -172,5 +172,7 @@ def test_feature_rows_equal_the_window_operators_in_one_pass(spark):
     got, want = (df.toPandas().sort_values(["symbol", "bar_time"], ignore_index=True) for df in (table, want))
     assert set(got["symbol"]) == {"LONG", "FLAT"}
     pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9, atol=1e-9)
-    # Only the numbering of bars takes windows: no row passes through one for each indicator.
-    assert table._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
+    # Only the numbering of bars takes a window: no row passes through one for each indicator.
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    # The bars are shuffled to number them and to cut them into blocks, not to meet summaries.
+    assert table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
