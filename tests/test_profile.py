@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -42,3 +44,17 @@ def test_symbols_without_training_rows_are_scaled_to_zero(spark):
     frame = spark.createDataFrame(rows, "symbol string, bar_time int, close double, is_validation boolean")
     found = {(r.symbol, r.bar_time): r.scaled for r in standard_scale(frame, ["close"]).collect()}
     assert found == {("A", 1): -1.0, ("A", 2): 1.0, ("A", 3): 2.0, ("B", 1): 0.0}
+
+
+def test_correlation_rows_are_not_shuffled(spark):
+    """Two series of random values: r as NumPy gives it, and only summaries per symbol cross the network."""
+    draw = np.random.default_rng(3)
+    values = {symbol: draw.normal(size=(400, 3)) @ draw.normal(size=(3, 3)) for symbol in ("A", "B")}
+    frame = spark.createDataFrame([(s, *row) for s, rows in values.items() for row in rows.tolist()], "symbol string, x double, y double, z double")
+    table = correlation_matrix(frame, ["x", "y", "z"])
+    found = {(r.symbol, r.column_a, r.column_b): r.r for r in table.collect()}
+    for symbol, rows in values.items():
+        for (i, a), (j, b) in itertools.product(enumerate("xyz"), repeat=2):
+            assert found[symbol, a, b] == pytest.approx(np.corrcoef(rows.T)[i, j], abs=1e-12)
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "strategy=broadcast" in plan

@@ -9,11 +9,16 @@ picked from them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise import workspace
 from tickwise.schema import FEATURES, LABEL, VALUE_COLUMNS
 from tickwise.sources.validity import normalize_symbol
 
@@ -210,8 +215,9 @@ def feature_histogram(features: DataFrame, bins: int = 10) -> DataFrame:
 def correlation_matrix(features: DataFrame, columns=None) -> DataFrame:
     """Pearson r per symbol for every ordered pair of columns.
 
-    Two passes: per-symbol means, then one vector sum of the products of
-    centered values (the stable two-pass form) per symbol. The r values are
+    Two passes: per-symbol means, then the summed products of centered values
+    (the stable two-pass form) per symbol, added up as matrix products of the
+    rows that a task reads together. The r values are
     then derived in long form from a fixed index of column pairs, whose size
     depends only on the number of columns. A constant column, or a symbol with
     fewer than two rows, gives null.
@@ -224,12 +230,25 @@ def correlation_matrix(features: DataFrame, columns=None) -> DataFrame:
     names = spark.createDataFrame(list(enumerate(columns)), "i int, name string")
 
     # A constant column is its own mean; the average of equal values may differ from it by rounding.
-    means = features.groupBy("symbol").agg(*[
-        F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c)).alias(f"_m{i}") for i, c in enumerate(columns)])
+    means = workspace.stored_summary(features.groupBy("symbol").agg(*[
+        F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c)).alias(f"_m{i}") for i, c in enumerate(columns)]), "means")
     centered = features.join(means, "symbol").select(
-        "symbol", *[(F.col(c) - F.col(f"_m{i}")).alias(f"_d{i}") for i, c in enumerate(columns)])
-    products = centered.select(
-        "symbol", array_to_vector(F.array(*[F.col(f"_d{i}") * F.col(f"_d{j}") for _, i, j in index])).alias("_p"))
+        "symbol", F.array(*[(F.col(c) - F.col(f"_m{i}")).cast("double") for i, c in enumerate(columns)]).alias("_d"))
+
+    def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        upper = np.triu_indices(n)
+        for batch in batches:
+            if batch.num_rows:
+                symbols = batch["symbol"].dictionary_encode()
+                of = symbols.indices.to_numpy()
+                order = np.argsort(of, kind="stable")
+                x = batch["_d"].flatten().to_numpy().reshape(-1, n)[order]
+                parts = np.split(x, np.flatnonzero(np.diff(of[order])) + 1)
+                yield pa.RecordBatch.from_pydict({
+                    "symbol": symbols.dictionary, "_p": [(part.T @ part)[upper] for part in parts]})
+
+    products = centered.mapInArrow(multiplied, "symbol string, _p array<double>").select(
+        "symbol", array_to_vector("_p").alias("_p"))
     sums = products.groupBy("symbol").agg(Summarizer.sum(F.col("_p")).alias("_s"))
     long = (
         sums.select("symbol", F.posexplode(vector_to_array("_s")).alias("k", "s"))
