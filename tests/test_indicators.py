@@ -165,6 +165,7 @@ def test_feature_rows_equal_the_window_operators_in_one_pass(spark):
                  for i, (c, s) in enumerate(zip(close.tolist(), spread.tolist()))]
     bars = spark.createDataFrame(rows, "symbol string, bar_time timestamp_ntz, close double, high double, low double, adj_close double")
     table = feature_rows(bars, block_rows=512)
+    planned = table._jdf.queryExecution().executedPlan().toString()
     windows = ind.add_crossover_signal(blocked_bars(bars, 2000))
     for add in (ind.add_ema, ind.add_roc, ind.add_momentum, ind.add_rsi, ind.add_stochastic, ind.add_sma):
         windows = add(windows)
@@ -175,4 +176,4 @@ def test_feature_rows_equal_the_window_operators_in_one_pass(spark):
     # Only the numbering of bars takes a window: no row passes through one for each indicator.
     assert table._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
     # The bars are shuffled to number them and to cut them into blocks, not to meet summaries.
-    assert table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert planned.count("Exchange hashpartitioning") == 2
