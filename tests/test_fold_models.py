@@ -121,6 +121,15 @@ def test_a_tree_is_the_same_whether_tasks_or_histograms_grow_it(blocks, arrays,
         assert np.allclose(chance, whole.trees[0][3][trees.leaves(whole.trees[0], bins)])
 
 
+def test_final_forest_reads_bins_only_and_shuffles_no_rows(train, arrays, monkeypatch):
+    _, x, y, _ = arrays
+    binned = packed.pack(train, exact=False)
+    assert binned.df.agg(F.sum(F.octet_length("x"))).first()[0] == 0
+    monkeypatch.setattr(trees, "_graft", None)  # No task grows a part of a tree from rows sent to it.
+    (forest,) = trees.fit_forests(binned, [None], modelling.FINAL_FOREST)
+    assert (forest.predict(x) == y).mean() > 0.9
+
+
 def test_boosting_and_forests_learn_with_sampling(blocks, arrays, monkeypatch):
     _, x, y, fold = arrays
     monkeypatch.setattr(trees, "TASK_ROWS", 500)
