@@ -130,6 +130,14 @@ def test_final_forest_reads_bins_only_and_shuffles_no_rows(train, arrays, monkey
     assert (forest.predict(x) == y).mean() > 0.9
 
 
+def test_saved_forest_gives_the_predictions_of_its_training_job(spark, sf001):
+    trained, scored = modelling.signal_model_training(spark, sf001), modelling.batch_scoring(spark, sf001)
+    assert scored.count() == modelling.stored_features(spark, sf001).count()
+    assert trained.count() == trained.join(scored, ["symbol", "bar_time", "label", "prediction"]).count() > 0
+    importance = modelling.feature_importance(spark, sf001).toPandas()
+    assert len(importance) == len(FEATURES) and abs(importance["importance"].sum() - 100) < 1e-3
+
+
 def test_boosting_and_forests_learn_with_sampling(blocks, arrays, monkeypatch):
     _, x, y, fold = arrays
     monkeypatch.setattr(trees, "TASK_ROWS", 500)
