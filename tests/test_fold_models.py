@@ -130,6 +130,15 @@ def test_final_forest_reads_bins_only_and_shuffles_no_rows(train, arrays, monkey
     assert (forest.predict(x) == y).mean() > 0.9
 
 
+def test_importance_is_the_fall_of_impurity(spark, tmp_path):
+    tree = trees.Tree()
+    left = tree.split(0, 2, 5, (0.2, 0.7), 30.0)
+    tree.split(left, 0, 9, (0.0, 0.4), 10.0)
+    forest = trees.ForestModel(np.zeros((3, packed.BINS - 1)), [tree.arrays(), trees.Tree().arrays()])
+    forest.save(spark, str(tmp_path / "forest"))
+    assert np.allclose(trees.ForestModel.load(spark, str(tmp_path / "forest")).importances(), [0.25, 0, 0.75])
+
+
 def test_saved_forest_gives_the_predictions_of_its_training_job(spark, sf001):
     trained, scored = modelling.signal_model_training(spark, sf001), modelling.batch_scoring(spark, sf001)
     assert scored.count() == modelling.stored_features(spark, sf001).count()
