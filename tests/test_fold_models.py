@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +141,17 @@ def test_importance_is_the_fall_of_impurity(spark, tmp_path):
     assert np.allclose(trees.ForestModel.load(spark, str(tmp_path / "forest")).importances(), [0.25, 0, 0.75])
 
 
+def test_walk_forward_learns_from_earlier_years_only(spark, sf001, monkeypatch):
+    monkeypatch.setattr(modelling, "FINAL_FOREST", replace(modelling.FINAL_FOREST, trees=5, max_depth=4))
+    rows = modelling.walk_forward_backtest(spark, sf001).toPandas()
+    features = modelling.stored_features(spark, sf001).select("bar_time").toPandas()["bar_time"]
+    assert len(rows) == (features.dt.year > features.dt.year.min()).sum()
+    for year, own in rows.groupby(rows["bar_time"].dt.year):
+        assert (own["trained_through"] == features[features.dt.year < year].max()).all()
+    commoner = max(rows["label"].mean(), 1 - rows["label"].mean())
+    assert (rows["prediction"] == rows["label"]).mean() > commoner + 0.1
+
+
 def test_saved_forest_gives_the_predictions_of_its_training_job(spark, sf001):
     trained, scored = modelling.signal_model_training(spark, sf001), modelling.batch_scoring(spark, sf001)
     assert scored.count() == modelling.stored_features(spark, sf001).count()
