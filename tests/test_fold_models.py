@@ -123,6 +123,16 @@ def test_a_tree_is_the_same_whether_tasks_or_histograms_grow_it(blocks, arrays,
         assert np.allclose(chance, whole.trees[0][3][trees.leaves(whole.trees[0], bins)])
 
 
+def test_a_task_makes_histograms_for_some_nodes_at_a_time(blocks, arrays, monkeypatch):
+    bins, y, settings = packed.to_bins(arrays[1], blocks.edges), arrays[2], trees.Forest(trees=1, tried=5)
+    weight, sizes, plain = np.ones(len(y)), [], trees._histograms
+    whole = trees._grown(bins, weight, y, settings, 0, 7)
+    monkeypatch.setattr(trees, "_PASS_CELLS", 3 * 2 * 5 * packed.BINS)
+    monkeypatch.setattr(trees, "_histograms", lambda *a: sizes.append(len(a[2])) or plain(*a))
+    assert trees._grown(bins, weight, y, settings, 0, 7) == whole
+    assert max(sizes) == 3
+
+
 def test_final_forest_reads_bins_only_and_shuffles_no_rows(train, arrays, monkeypatch):
     _, x, y, _ = arrays
     binned = packed.pack(train, exact=False)
