@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tickwise.operators.profile import correlation_matrix, describe
+from tickwise.operators.profile import correlation_matrix, describe, equal_width_histogram
 from tickwise.operators.splits import standard_scale
 
 
@@ -58,3 +58,17 @@ def test_correlation_rows_are_not_shuffled(spark):
             assert found[symbol, a, b] == pytest.approx(np.corrcoef(rows.T)[i, j], abs=1e-12)
     plan = table._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" in plan and "strategy=broadcast" in plan
+
+
+def test_histogram_values_meet_their_ranges_without_a_shuffle(spark):
+    rows = [("A", float(v)) for v in (0, 1, 1, 9.5, 10)] + [("B", 3.0)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = equal_width_histogram(spark.createDataFrame(rows, "symbol string, v double"), ["symbol"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = {(r.symbol, r.bin): r.cnt for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
+    assert len(got) == 20 and {k: n for k, n in got.items() if n} == {("A", 0): 1, ("A", 1): 2, ("A", 9): 2, ("B", 5): 1}

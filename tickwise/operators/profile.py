@@ -185,6 +185,8 @@ def equal_width_histogram(long: DataFrame, group: list[str], bins: int = 10) ->
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
+    # Written first, so that the values need not be shuffled to meet their range.
+    rng = workspace.stored_summary(rng, "histogram-ranges")
 
     def lower(b: Column) -> Column:
         return F.col("_lo") + b * F.col("_w")
