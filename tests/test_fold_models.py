@@ -142,6 +142,13 @@ def test_final_forest_reads_bins_only_and_shuffles_no_rows(train, arrays, monkey
     assert (forest.predict(x) == y).mean() > 0.9
 
 
+def test_errors_of_trees_need_bins_only(train, blocks):
+    binned = packed.pack(train, blocks.edges, exact=False)
+    for fit in (lambda b, k: trees.fit_forests(b, k, trees.Forest(trees=3, tried=5, max_depth=4)), trees.fit_adaboost):
+        models = fit(blocks, [None, 1])
+        assert packed.squared_errors(binned, models, [None, 1]) == packed.squared_errors(blocks, models, [None, 1])
+
+
 def test_importance_is_the_fall_of_impurity(spark, tmp_path):
     tree = trees.Tree()
     left = tree.split(0, 2, 5, (0.2, 0.7), 30.0)
