@@ -31,6 +31,12 @@ def test_quality_report_matches_sql_and_balances(spark, sf01):
     assert unbalanced == 0
 
 
+def test_csv_lines_are_split_once_however_values_are_filtered(spark, sf01):
+    inputs = BarInputs.read(spark, sf01)
+    got = parse_csv_lines(inputs.bar_csv_lines, inputs.bar_loads).where("valid and close > 1")
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_csv_line_defects(spark):
     # Made-up file lines covering each defect the parser must handle.
     lines = spark.createDataFrame([
