@@ -23,6 +23,11 @@ def test_clean_bars_match_sql(spark, sf01):
     assert_same_rows(got, duckdb_result(sf01, CLEAN_BARS_SQL), ["symbol", "bar_time"])
 
 
+def test_deliveries_are_sorted_once(spark, sf01):
+    plan = clean_bars(BarInputs.read(spark, sf01))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_quality_report_matches_sql_and_balances(spark, sf01):
     got = quality_report(BarInputs.read(spark, sf01))
     assert_same_rows(got, duckdb_result(sf01, BAR_QUALITY_REPORT_SQL), ["load_id"])
