@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tickwise.operators import splits
+from tickwise.operators.estimators import arimax
 from tickwise.operators.estimators.arimax import ar1_statistics, fit_ar1_regression
 from tickwise.operators.estimators.catalogue import classifier
 from tickwise.operators.estimators.linear import GaussianNaiveBayes, LinearDiscriminant
@@ -190,6 +191,24 @@ def test_ar1_sums_of_blocks_add_up(spark):
         assert np.allclose(np.sum(np.stack(parts[name]), axis=0), want.ravel(), atol=1e-6)
 
 
+def test_ar1_search_solves_few_systems_exactly(monkeypatch):
+    # Made up: two features, the second a multiple of the first, and errors with phi 0.7.
+    rng, n = np.random.default_rng(3), 2000
+    x, u = rng.normal(size=n), np.zeros(n)
+    for t, e in enumerate(rng.normal(size=n - 1), 1):
+        u[t] = 0.7 * u[t - 1] + e
+    z = np.column_stack([np.ones(n), x, 2 * x, x + u])
+    sums = z[1:].T @ z[1:], z[1:].T @ z[:-1], z[:-1].T @ z[:-1], z[0]
+
+    solved, solve = [], arimax._solve
+    monkeypatch.setattr(arimax, "_solve", lambda m, d: solved.append(d) or solve(m, d))
+    phi, _ = arimax.fit_one(n, *sums, 4)
+    few = len(solved)
+    monkeypatch.setattr(arimax, "_rough_logliks", lambda n, a0, a1, a2, z0, d, grid: np.full(len(grid), np.nan))
+    assert arimax.fit_one(n, *sums, 4)[0] == phi and abs(phi - 0.7) < 0.05
+    assert few < 80
+
+
 def test_ar1_train_mse_matches_its_fitted_values(spark, split_rows):
     rows = split_rows.where(~F.col("is_validation"))
     fits = fit_ar1_regression(rows).collect()
