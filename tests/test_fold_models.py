@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,3 +230,12 @@ def test_model_comparison_has_all_models(spark, sf001):
     folds = [r.mse for r in modelling.cross_validate(spark, sf001).collect()]
     assert abs(rows["gaussian_nb"].cv_mse_mean - np.mean(folds)) < 1e-9
     assert abs(rows["gaussian_nb"].cv_mse_std - np.std(folds)) < 1e-9
+
+
+def test_stored_blocks_lie_in_small_groups(spark):
+    # Made up: 60 blocks of half a megabyte that do not compress.
+    rng = np.random.default_rng(0)
+    rows = [(k, bytearray(rng.bytes(1 << 19))) for k in range(60)]
+    path = packed._stored(spark.createDataFrame(rows, "block long, x binary").coalesce(1)).inputFiles()[0].removeprefix("file://")
+    groups = pq.ParquetFile(path).metadata
+    assert max(groups.row_group(k).num_rows for k in range(groups.num_row_groups)) <= 40
